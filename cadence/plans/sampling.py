@@ -65,7 +65,7 @@ def split_purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean row with its customer's split (repeated times kept)."""
     split = split_table(spark, data_dir).select(COLS.key, "split")
     clean = clean_purchases(spark, data_dir).select(COLS.order, COLS.key, COLS.time)
-    return clean.join(split, COLS.key, "inner")
+    return clean.join(split, COLS.key, "inner").select(COLS.order, COLS.key, COLS.time, "split")
 
 
 def training_customers(spark: SparkSession, data_dir: str) -> DataFrame:
