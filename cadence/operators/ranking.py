@@ -59,3 +59,43 @@ def exact_rank(
         .withColumn(rank_col, (F.col("_off") + F.row_number().over(inside)).cast("long"))
         .select(*df.columns, rank_col)
     )
+
+
+# Lines per chunk when numbering lines within a file (rows of one numbering
+# window are at most this many, however large one file is).
+LINES_PER_CHUNK = 1 << 16
+
+
+def consecutive_numbers(
+    df: DataFrame, file_cols: list[str], line_col: str, start: Column, number_col: str
+) -> DataFrame:
+    """Number rows start, start+1, ... in order of (``file_cols``, ``line_col``).
+
+    ``line_col`` is an integer position within a file.  Rows are cut into
+    (file, chunk of lines) groups; the running offsets of the groups come from
+    one row per group, and each row adds its place inside its group, so no
+    task ever holds a whole file or the whole table.
+    """
+    chunked = df.withColumn("_chunk", F.floor(F.col(line_col) / F.lit(LINES_PER_CHUNK)))
+    groups = chunked.groupBy(*file_cols, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    per_file = groups.groupBy(*file_cols).agg(F.sum("_n").alias("_file_n"))
+    before_file = Window.orderBy(*file_cols).rowsBetween(Window.unboundedPreceding, -1)
+    file_off = per_file.select(
+        *file_cols, F.coalesce(F.sum("_file_n").over(before_file), F.lit(0)).alias("_file_off")
+    )
+    before_chunk = Window.partitionBy(*file_cols).orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    chunk_off = groups.select(
+        *file_cols, "_chunk", F.coalesce(F.sum("_n").over(before_chunk), F.lit(0)).alias("_chunk_off")
+    ).join(file_off, file_cols, "inner")
+    inside = Window.partitionBy(*file_cols, "_chunk").orderBy(line_col)
+    return (
+        chunked.join(chunk_off, [*file_cols, "_chunk"], "inner")
+        .withColumn(
+            number_col,
+            (start + F.col("_file_off") + F.col("_chunk_off") + F.row_number().over(inside) - 1)
+            .cast("long"),
+        )
+        .select(*df.columns, number_col)
+    )
