@@ -13,6 +13,8 @@ visible, and running it again writes the batch again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,18 +29,33 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the batches of ``root`` that finished writing."""
+def committed_batch_paths(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch number -> folder, for the batches of ``root`` that finished writing.
+
+    A folder is ``batch=<n>`` or ``batch=<n>-<attempt>``; when a batch was
+    written by more than one attempt, the first committed one (by name) counts.
+    """
     fs, p = _fs(spark, root)
     if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
+        return {}
+    out: dict[int, str] = {}
+    for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("batch="):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+            n = int(name.split("=", 1)[1].split("-", 1)[0])
+            if n not in out and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                out[n] = f"{root.rstrip('/')}/{name}"
+    return out
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the batches of ``root`` that finished writing."""
+    return sorted(committed_batch_paths(spark, root))
+
+
+def new_attempt_path(root: str, batch: int) -> str:
+    """A folder for one attempt at writing ``batch``; attempts never collide."""
+    return f"{root.rstrip('/')}/batch={batch}-{uuid.uuid4().hex[:12]}"
 
 
 class KeyedTable:
@@ -60,7 +77,7 @@ class KeyedTable:
             for status in fs.listStatus(p):
                 name = status.getPath().getName()
                 if name.startswith("batch="):
-                    taken.append(int(name.split("=", 1)[1]))
+                    taken.append(int(name.split("=", 1)[1].split("-", 1)[0]))
         return max(taken, default=0) + 1
 
     def _raw(self) -> DataFrame | None:
