@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cadence.functions.columns import elapsed_days
 from cadence.operators import sequences as seq
 from cadence.operators.metrics import macro_f1_summary
 from cadence.plans.purchase_log import (
@@ -333,3 +334,44 @@ def macro_f1_majority_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select(
         "customers", F.lit(majority).cast("int").alias("majority_class"), "macro_f1"
     )
+
+
+PURCHASE_GAPS_SQL = f"""
+WITH a AS (SELECT DISTINCT customer_labels, period FROM ({_PERIODS_SQL})),
+g AS (SELECT customer_labels, period,
+             period - lag(period) OVER (PARTITION BY customer_labels ORDER BY period) - 1 AS gap
+      FROM a),
+c AS ({CLEAN_PURCHASE_LOG_SQL})
+SELECT g.customer_labels, count(*)::INTEGER AS n_periods, max(period)::INTEGER AS last_period,
+       coalesce(max(gap), 0)::INTEGER AS longest_gap,
+       1 - count(*) / max(period) AS inactive_share,
+       ((epoch_us((SELECT max(time) FROM c))
+         - epoch_us(any_value(l.last_time))) // 86400000000)::INTEGER AS days_since_last
+FROM g JOIN (SELECT customer_labels, max(time) AS last_time FROM c GROUP BY 1) l USING (customer_labels)
+GROUP BY g.customer_labels
+"""
+
+
+def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: active periods, their span, the longest run of inactive
+    periods between active ones, the inactive share of the span, and whole
+    days from their last purchase to the latest purchase in the log.
+
+    Padded features keep only which periods were active; this shows the gaps
+    inside a history that the model sees only as jumps in period numbers.
+    """
+    seqs = customer_sequences(spark, data_dir)
+    latest = seqs.agg(F.max("last_time")).first()[0]
+    s = F.col("sequence")
+    steps = F.zip_with(F.slice(s, 2, F.greatest(F.size(s) - 1, F.lit(0))),
+                       F.slice(s, 1, F.greatest(F.size(s) - 1, F.lit(0))),
+                       lambda later, earlier: later - earlier - 1)
+    last = F.element_at(s, -1)
+    return seqs.select(
+        COLS.key,
+        "n_periods",
+        last.alias("last_period"),
+        F.coalesce(F.array_max(steps), F.lit(0)).cast("int").alias("longest_gap"),
+        (F.lit(1.0) - F.col("n_periods") / last).alias("inactive_share"),
+        elapsed_days(F.lit(latest).cast("timestamp_ntz"), F.col("last_time")).alias("days_since_last"),
+    )

@@ -36,6 +36,7 @@ CASES = [
     (features.period_activity_counts, features.PERIOD_ACTIVITY_COUNTS_SQL),
     (features.macro_f1_period_rule, features.MACRO_F1_PERIOD_RULE_SQL),
     (features.macro_f1_majority_rule, features.MACRO_F1_MAJORITY_RULE_SQL),
+    (features.purchase_gaps, features.PURCHASE_GAPS_SQL),
 ]
 
 
