@@ -130,7 +130,9 @@ ORDER_PERIOD_SEQUENCES_SQL = _padded_sql("orders", "o_custkey", "o_orderdate", 2
 def order_period_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer of the orders table: last ten 20-day order periods, zero-padded."""
     orders = read_table(spark, data_dir, "orders").select("o_custkey", "o_orderdate")
-    feats = seq.sequence_features(orders, "o_custkey", "o_orderdate", SEQ)
+    feats = seq.sequence_features(
+        orders.where(F.col("o_custkey").isNotNull()), "o_custkey", "o_orderdate", SEQ
+    )
     return feats.select(F.col("o_custkey").alias("customer_id"), "features")
 
 

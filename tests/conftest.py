@@ -44,6 +44,15 @@ def tiny_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def table_dir(request) -> str:
+    """The smallest table set, and a copy with nulls, repeated rows and keys."""
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(data_root(), "sf0.01")

@@ -25,8 +25,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, tiny_dir, job, sql):
-    assert_same(job(spark, tiny_dir), duck(tiny_dir), sql)
+def test_job_matches_sql(spark, table_dir, job, sql):
+    assert_same(job(spark, table_dir), duck(table_dir), sql)
 
 
 def test_odd_lines(spark):
