@@ -73,7 +73,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_purchase_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_purchase_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read purchase logs exported as CSV with a header and a leading index.
 
     All fields are read as text under a declared schema (no inference); the
@@ -87,7 +87,10 @@ def read_purchase_csv(spark: SparkSession, path: str) -> DataFrame:
         T.StructField("transactions", T.StringType()),
         T.StructField("store_code", T.StringType()),
     ])
-    raw = spark.read.csv(path, header=True, schema=raw_schema, enforceSchema=True)
+    raw = spark.read.csv(
+        path, header=True, schema=raw_schema, enforceSchema=True, multiLine=multi_line,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
 
     def present(c: str):
         return F.when(~is_missing_text(c), F.col(c))
