@@ -18,7 +18,7 @@ from cadence.plans.purchase_log import COLS
 from cadence.session import new_run_dir
 from cadence.settings import SequenceSettings
 from cadence.sources import drops, models
-from cadence.sources.keyed import KeyedTable
+from cadence.sources.keyed import MAX_PARTITIONS, KeyedTable
 from cadence.sources.tables import PURCHASES_SCHEMA, read_table
 
 # Accepted lines whose time is more than this many whole days before their
@@ -76,9 +76,11 @@ def ingest(spark: SparkSession, text: DataFrame, root: str) -> DropTables:
     landing a file again, adds nothing.
     """
     tables = drop_tables(spark, root)
-    parsed = drops.parse_lines(text)
+    # Parsed once per run; both tables and their key checks reuse it.
+    parsed = drops.parse_lines(text).persist()
     tables.accepted.insert_new(drops.accepted_lines(parsed))
     tables.quarantine.insert_new(drops.rejected_lines(parsed))
+    parsed.unpersist()
     return tables
 
 
@@ -178,23 +180,37 @@ def start_log(spark: SparkSession, table: KeyedTable, purchases: DataFrame) -> N
     table.upsert(base)
 
 
-def merge_drops(spark: SparkSession, table: KeyedTable, accepted: DataFrame) -> DataFrame:
+def largest_index(table: KeyedTable) -> int:
+    top = table.read().agg(F.max(COLS.order)).first()[0]
+    return -1 if top is None else top
+
+
+def merge_drops(spark: SparkSession, table: KeyedTable, accepted: DataFrame,
+                top: int | None = None) -> DataFrame:
     """Append accepted drop lines not yet in the log, numbered after its largest index.
 
     New rows are numbered in order of landing day, file name and line.  Lines
-    already merged are skipped, so a rerun or a re-sent file adds nothing.
+    already merged are skipped, so a rerun or a re-sent file adds nothing; the
+    check reads only the log partitions of the landing days being merged.
     Returns the rows this merge adds (empty when nothing is new).
     """
-    log = table.read()
-    new = accepted.join(
-        log.filter(F.col("source_file").isNotNull()).select(
-            F.col("source_file").alias("file_name"), F.col("source_line").alias("line_no")
-        ),
-        ["file_name", "line_no"],
-        "left_anti",
-    )
-    top = log.agg(F.max(COLS.order)).first()[0]
-    start = F.lit((top if top is not None else -1) + 1).cast("long")
+    days = [r[0] for r in
+            accepted.select("landing_date").distinct().limit(MAX_PARTITIONS + 1).collect()]
+    merged = table.read().filter(F.col("source_date").isNotNull())
+    if not days:
+        merged = None
+    elif len(days) <= MAX_PARTITIONS:
+        merged = merged.filter(F.col("source_date").isin(*days))
+    new = accepted
+    if merged is not None:
+        new = accepted.join(
+            merged.select(F.col("source_file").alias("file_name"),
+                          F.col("source_line").alias("line_no")),
+            ["file_name", "line_no"],
+            "left_anti",
+        )
+    top = largest_index(table) if top is None else top
+    start = F.lit(top + 1).cast("long")
     numbered = consecutive_numbers(new, ["landing_date", "file_name"], "line_no", start, COLS.order)
     rows = numbered.select(
         COLS.order,
@@ -218,9 +234,9 @@ def merge_all(spark: SparkSession, data_dir: str, root: str) -> tuple[KeyedTable
     tables = ingest(spark, drop_text(spark, data_dir), f"{root}/drops")
     log = merged_log_table(spark, f"{root}/purchase_log")
     start_log(spark, log, read_table(spark, data_dir, "purchases"))
-    before = log.read().agg(F.max(COLS.order)).first()[0]
-    merge_drops(spark, log, tables.accepted.read())
-    return log, before if before is not None else -1
+    before = largest_index(log)
+    merge_drops(spark, log, tables.accepted.read(), before)
+    return log, before
 
 
 def merge_drops_into_purchase_log(spark: SparkSession, data_dir: str) -> DataFrame:
