@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cadence.functions.columns import anchor_days, is_incomplete, volume_class
+from cadence.functions.columns import EPOCH_ANCHOR, is_incomplete, volume_class
 from cadence.operators import scoring
 from cadence.operators import sequences as seq
 from cadence.plans.drops import PREDICTIONS_SCHEMA, ingest
@@ -126,38 +127,85 @@ def target_rows(spark: SparkSession, root: str) -> DataFrame:
 
 # --- sequences and scores ---------------------------------------------------------
 
-SPANS_SCHEMA = T.StructType([
-    T.StructField("customer_labels", T.LongType()),
-    T.StructField("bucket", T.LongType()),
-    T.StructField("lo", T.TimestampNTZType()),
-    T.StructField("hi", T.TimestampNTZType()),
-])
-
 SEQUENCES_SCHEMA = T.StructType([
     T.StructField("customer_labels", T.LongType()),
     T.StructField("sequence", T.ArrayType(T.IntegerType())),
     T.StructField("n_periods", T.IntegerType()),
 ])
 
+# Per customer: the earliest and latest time (microseconds since a fixed early
+# anchor) in each period-wide time bucket.  Its size is bounded by the length
+# of the customer's history, not by their number of purchases.
+SPAN_STATE = T.StructType([
+    T.StructField("bucket", T.ArrayType(T.LongType())),
+    T.StructField("lo", T.ArrayType(T.LongType())),
+    T.StructField("hi", T.ArrayType(T.LongType())),
+])
+
+DAY_US = 86_400_000_000
+
 
 @dataclass
 class SequenceTables:
-    """Per-customer time spans (the state sequences are rebuilt from) and outputs."""
+    """Keyed output tables of the sequence stream."""
 
-    spans: KeyedTable
     sequences: KeyedTable
     predictions: KeyedTable | None = None
 
 
 def sequence_tables(spark: SparkSession, root: str, with_predictions: bool = False) -> SequenceTables:
     return SequenceTables(
-        KeyedTable(spark, f"{root}/spans", SPANS_SCHEMA, [COLS.key, "bucket"]),
         KeyedTable(spark, f"{root}/sequences", SEQUENCES_SCHEMA, [COLS.key]),
         KeyedTable(spark, f"{root}/predictions", PREDICTIONS_SCHEMA, [COLS.key])
         if with_predictions else None,
     )
 
 
+def anchor_micros(time: str) -> F.Column:
+    """Exact microseconds from a fixed early anchor (zone-less arithmetic)."""
+    d = F.lit(EPOCH_ANCHOR).cast("timestamp_ntz")
+    delta = F.col(time) - d
+    day = F.extract(F.lit("DAY"), delta).cast("long")
+    hour = F.extract(F.lit("HOUR"), delta).cast("long")
+    minute = F.extract(F.lit("MINUTE"), delta).cast("long")
+    second = F.extract(F.lit("SECOND"), delta)
+    return (day * F.lit(DAY_US) + hour * F.lit(3_600_000_000) + minute * F.lit(60_000_000)
+            + (second * F.lit(1_000_000)).cast("long"))
+
+
+def _span_updater(width_days: int):
+    bucket_us = width_days * DAY_US
+
+    def update(key, batches, state):
+        import numpy as np
+        import pandas as pd
+
+        los, his = {}, {}
+        if state.exists:
+            b, lo, hi = state.get
+            for x, l, h in zip(b, lo, hi):
+                los[x], his[x] = l, h
+        for pdf in batches:
+            t = pdf["t_us"].to_numpy(dtype=np.int64)
+            g = pd.DataFrame({"b": t // bucket_us, "t": t}).groupby("b")["t"].agg(["min", "max"])
+            for x, l, h in zip(g.index.to_numpy(), g["min"].to_numpy(), g["max"].to_numpy()):
+                x, l, h = int(x), int(l), int(h)
+                los[x] = min(los.get(x, l), l)
+                his[x] = max(his.get(x, h), h)
+        buckets = sorted(los)
+        state.update((buckets, [los[x] for x in buckets], [his[x] for x in buckets]))
+        first = min(los.values())
+        periods = sorted({(v - first) // DAY_US // width_days + 1
+                          for x in buckets for v in (los[x], his[x])})
+        yield pd.DataFrame({
+            "customer_labels": [int(key[0])],
+            "sequence": [[int(p) for p in periods]],
+            "n_periods": [len(periods)],
+        })
+
+    return update
+
+
 def sequences_stream(
     spark: SparkSession, events: DataFrame, root: str, checkpoint: str,
     settings: SequenceSettings = SequenceSettings(), model: SequenceModel | None = None,
@@ -165,31 +213,30 @@ def sequences_stream(
 ) -> StreamingQuery:
     """Keep each customer's period sequence (and, with ``model``, score) current.
 
-    State is the earliest and latest time per customer and period-wide time
-    bucket.  A batch upserts the buckets it changed, then rebuilds only the
-    touched customers' sequences from all their buckets, so an early late row
-    re-anchors and renumbers that customer's periods.
+    Each customer's state holds the earliest and latest time per period-wide
+    time bucket; a micro-batch updates the state of the customers it touches
+    and emits their rebuilt sequences, so an early late row re-anchors and
+    renumbers that customer's periods.  The rows of one customer arrive in
+    Arrow batches and are reduced batch by batch, so a heavy customer never
+    has to fit in memory at once.
     """
-    width = settings.period_days
-    bucket = F.floor(anchor_days(time) / F.lit(width)).cast("long")
-    spans = (
-        events.where(F.col(time).isNotNull())
-        .groupBy(F.col(key).alias(COLS.key), bucket.alias("bucket"))
-        .agg(F.min(time).alias("lo"), F.max(time).alias("hi"))
+    rows = events.where(F.col(time).isNotNull() & F.col(key).isNotNull()).select(
+        F.col(key).alias(COLS.key), anchor_micros(time).alias("t_us")
+    )
+    current = rows.groupBy(COLS.key).applyInPandasWithState(
+        _span_updater(settings.period_days), SEQUENCES_SCHEMA, SPAN_STATE, "update",
+        GroupStateTimeout.NoTimeout,
     )
     tables = sequence_tables(spark, root, model is not None)
 
-    def refresh(batch: DataFrame, _):
-        tables.spans.upsert(batch)
-        touched = batch.select(COLS.key).distinct()
-        mine = tables.spans.read(latest_per_key=True).join(touched, COLS.key, "left_semi")
-        rebuilt = seq.sequences_from_spans(mine, COLS.key, width).persist()
-        tables.sequences.upsert(rebuilt.select(COLS.key, "sequence", "n_periods"))
+    def publish(batch: DataFrame, _):
+        batch = batch.persist()
+        tables.sequences.upsert(batch)
         if model is not None:
-            feats = seq.padded_features(rebuilt, settings)
+            feats = seq.padded_features(batch, settings)
             tables.predictions.upsert(scoring.score_features(feats, model).select(
                 COLS.key, F.lit(model.version).cast("int").alias("version"), "probability",
                 "prediction"))
-        rebuilt.unpersist()
+        batch.unpersist()
 
-    return run(spans, checkpoint, refresh, "update", available_now)
+    return run(current, checkpoint, publish, "update", available_now)
