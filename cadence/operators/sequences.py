@@ -128,7 +128,17 @@ def activity_matrix(sequences: DataFrame, key: str, periods: list[int]) -> DataF
     return sequences.select(key, *cells)
 
 
+# Most matrix columns a pivot may have; periods are bounded by the longest
+# history (about 73 per four years at 20 days), so this only stops bad input.
+MAX_PERIOD_COLUMNS = 10_000
+
+
 def observed_periods(sequences: DataFrame) -> list[int]:
     """Distinct periods over all sequences, ascending (bounded by history span)."""
-    rows = sequences.select(F.explode("sequence").alias("p")).distinct().collect()
+    rows = (
+        sequences.select(F.explode("sequence").alias("p")).distinct()
+        .limit(MAX_PERIOD_COLUMNS + 1).collect()
+    )
+    if len(rows) > MAX_PERIOD_COLUMNS:
+        raise ValueError(f"more than {MAX_PERIOD_COLUMNS} distinct periods to pivot")
     return sorted(r.p for r in rows)
