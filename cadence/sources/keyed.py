@@ -9,6 +9,9 @@ visible, and running it again writes the batch again.
   repeating a load adds nothing.
 * :meth:`KeyedTable.upsert` adds rows that replace earlier rows of the same
   key; reads keep each key's row from the newest batch.
+* :meth:`KeyedTable.compact` writes each key's newest row as a new base
+  batch; reads start at the newest base, so earlier batches are no longer read
+  (they stay on storage until an operator removes them).
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from pyspark.sql import types as T
 
 # Most partitions one insert may touch before the existing table is read whole.
 MAX_PARTITIONS = 10_000
+# Marks a batch written by compaction; reads start at the newest one.
+BASE_MARKER = "_BASE"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -68,7 +73,25 @@ class KeyedTable:
         self.partition_by = partition_by or []
 
     def batches(self) -> list[int]:
-        return committed_batches(self.spark, self.root)
+        """Committed batches from the newest base on."""
+        done = committed_batch_paths(self.spark, self.root)
+        fs, _ = _fs(self.spark, self.root)
+        jvm = self.spark.sparkContext._jvm
+        bases = [n for n, path in done.items()
+                 if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{BASE_MARKER}"))]
+        start = max(bases, default=0)
+        return [n for n in sorted(done) if n >= start]
+
+    def compact(self) -> None:
+        """Write the table's current rows (newest per key) as a new base batch."""
+        n = self._next_batch()
+        path = f"{self.root}/batch={n}"
+        writer = self.read(latest_per_key=True).write
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(path)
+        fs, _ = _fs(self.spark, path)
+        fs.create(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{BASE_MARKER}")).close()
 
     def _next_batch(self) -> int:
         fs, p = _fs(self.spark, self.root)
@@ -84,7 +107,8 @@ class KeyedTable:
         batches = self.batches()
         if not batches:
             return None
-        paths = [f"{self.root}/batch={b}" for b in batches]
+        done = committed_batch_paths(self.spark, self.root)
+        paths = [done[b] for b in batches]
         schema = T.StructType(
             list(self.schema.fields) + [T.StructField("batch", T.IntegerType())]
         )

@@ -93,3 +93,22 @@ def test_rescore_scores_changed_customers(spark, tiny_dir, scratch):
     for k, r in got.items():
         assert r.probability == pytest.approx(want[k].probability, abs=1e-12)
         assert r.prediction == want[k].prediction
+
+
+def test_keyed_table_upsert_and_compaction(spark, scratch):
+    from cadence.sources.keyed import KeyedTable
+
+    schema = "k long, v string"
+    table = KeyedTable(spark, f"{scratch}/t", spark.createDataFrame([], schema).schema, ["k"])
+    table.upsert(spark.createDataFrame([(1, "a"), (2, "b")], schema))
+    table.upsert(spark.createDataFrame([(2, "c"), (3, "d")], schema))
+    want = {(1, "a"), (2, "c"), (3, "d")}
+    assert {tuple(r) for r in table.read(latest_per_key=True).collect()} == want
+    table.compact()
+    assert table.batches() == [3]
+    assert {tuple(r) for r in table.read().collect()} == want
+    table.upsert(spark.createDataFrame([(1, "e")], schema))
+    assert {tuple(r) for r in table.read(latest_per_key=True).collect()} == {(1, "e"), (2, "c"), (3, "d")}
+    table.insert_new(spark.createDataFrame([(1, "x"), (4, "y")], schema))
+    assert {tuple(r) for r in table.read(latest_per_key=True).collect()} == {
+        (1, "e"), (2, "c"), (3, "d"), (4, "y")}
