@@ -164,7 +164,8 @@ def resent_drop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- merging into the purchase log ------------------------------------------
 
 def merged_log_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, MERGED_LOG_SCHEMA, ["source_file", "source_line"], ["source_date"])
+    return KeyedTable(spark, root, MERGED_LOG_SCHEMA, ["source_file", "source_line"], ["source_date"],
+                      ["source_date", "source_file", "source_line", COLS.order])
 
 
 def start_log(spark: SparkSession, table: KeyedTable, purchases: DataFrame) -> None:

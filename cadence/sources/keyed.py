@@ -65,12 +65,16 @@ def new_attempt_path(root: str, batch: int) -> str:
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
-                 partition_by: list[str] | None = None):
+                 partition_by: list[str] | None = None, cluster_by: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = keys
         self.partition_by = partition_by or []
+        # Range-partitioning columns before a partitioned write: the folder
+        # columns first, so each task writes few folders, then columns that
+        # keep any one folder spread over many tasks.
+        self.cluster_by = cluster_by or (self.partition_by + self.keys)
 
     def batches(self) -> list[int]:
         """Committed batches from the newest base on."""
@@ -86,10 +90,7 @@ class KeyedTable:
         """Write the table's current rows (newest per key) as a new base batch."""
         n = self._next_batch()
         path = f"{self.root}/batch={n}"
-        writer = self.read(latest_per_key=True).write
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(path)
+        self._writer(self.read(latest_per_key=True)).parquet(path)
         fs, _ = _fs(self.spark, path)
         fs.create(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{BASE_MARKER}")).close()
 
@@ -129,12 +130,14 @@ class KeyedTable:
             *self.schema.names
         )
 
+    def _writer(self, rows: DataFrame):
+        rows = rows.select(*self.schema.names)
+        if not self.partition_by:
+            return rows.write
+        return rows.repartitionByRange(*self.cluster_by).write.partitionBy(*self.partition_by)
+
     def _write(self, rows: DataFrame) -> None:
-        path = f"{self.root}/batch={self._next_batch()}"
-        writer = rows.select(*self.schema.names).write
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(path)
+        self._writer(rows).parquet(f"{self.root}/batch={self._next_batch()}")
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not yet in the table (keys unique in ``rows``)."""
