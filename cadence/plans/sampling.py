@@ -11,7 +11,6 @@ from cadence.operators import sampling
 from cadence.operators import sequences as seq
 from cadence.plans.features import SEQ, customer_sequences
 from cadence.plans.purchase_log import (
-    CLEAN_PURCHASE_LOG_SQL,
     COLS,
     CUSTOMER_TARGETS_SQL,
     clean_purchases,

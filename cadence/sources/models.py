@@ -62,7 +62,8 @@ class SequenceModel:
         return rows
 
 
-def _collect_weights(weights: DataFrame, units: int, n_classes: int) -> dict[str, np.ndarray]:
+def collect_weights(weights: DataFrame, units: int, n_classes: int) -> dict[str, np.ndarray]:
+    """Weights rows to arrays, after checking their number against the model size."""
     expected = network.weight_count(units, n_classes)
     rows = (
         weights.groupBy("tensor", "i", "j").agg(F.first("value").alias("value"))
@@ -85,7 +86,7 @@ def _model_from(settings_row, weights: DataFrame) -> SequenceModel:
     classes = list(s["classes"])
     return SequenceModel(
         version=s["version"], classes=classes,
-        weights=_collect_weights(weights, s["units"], len(classes)),
+        weights=collect_weights(weights, s["units"], len(classes)),
         max_len=s["max_len"], period_days=s["period_days"], padding=s["padding"],
         truncating=s["truncating"], low_sales=s["low_sales"], units=s["units"],
         created_at=s["created_at"], note=s["note"],

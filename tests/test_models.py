@@ -112,4 +112,4 @@ def test_incomplete_weights_are_rejected(spark, scratch):
     path = models.save_model(spark, model, f"{scratch}/m")
     short = models.artifact_weights(spark, path).filter("NOT (tensor = 'bias' AND j = 3)")
     with pytest.raises(ValueError):
-        models._collect_weights(short, 2, 2)
+        models.collect_weights(short, 2, 2)

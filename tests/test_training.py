@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from cadence.operators import network
-from cadence.operators.training import Fit, FitState, next_rate
+from cadence.operators.training import FitState, next_rate
 from cadence.plans import training as jobs
 from cadence.operators.metrics import macro_f1_summary
 from cadence.settings import ModelSettings
