@@ -11,7 +11,13 @@ from pyspark.sql import SparkSession
 # re-plans joins from measured sizes (small sides become broadcasts only when
 # they really are small) and splits skewed join partitions, such as the one
 # holding a wholesale account with a large share of all rows.
+#
+# Partition sizes: scans split files into about 256 MB inputs, and shuffles
+# start from a generous partition count that adaptive execution coalesces
+# towards 256 MB per task, so no task of a 100 TB run has to spill heavily.
 RECOMMENDED_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
