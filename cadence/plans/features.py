@@ -376,3 +376,37 @@ def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.lit(1.0) - F.col("n_periods") / last).alias("inactive_share"),
         elapsed_days(F.lit(latest).cast("timestamp_ntz"), F.col("last_time")).alias("days_since_last"),
     )
+
+
+RETENTION_BY_FIRST_MONTH_SQL = f"""
+WITH f AS (SELECT customer_labels, min(time) AS first_time FROM ({CLEAN_PURCHASE_LOG_SQL}) GROUP BY 1),
+a AS (SELECT DISTINCT customer_labels, period FROM ({_PERIODS_SQL})),
+c AS (SELECT date_trunc('month', first_time)::DATE AS first_month, customer_labels FROM f)
+SELECT c.first_month, a.period, count(*) AS customers,
+       count(*) / any_value(n.cohort) AS share
+FROM a JOIN c USING (customer_labels)
+JOIN (SELECT first_month, count(*) AS cohort FROM c GROUP BY 1) n USING (first_month)
+GROUP BY 1, 2
+"""
+
+
+def retention_by_first_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers per period number, by the month of their first purchase.
+
+    The share divides by the month's cohort size, so cohorts of different
+    sizes compare directly.  The cohort table has one row per month and is
+    joined by key, not collected.
+    """
+    seqs = customer_sequences(spark, data_dir).select(
+        F.trunc("first_time", "month").alias("first_month"), "sequence"
+    )
+    cohorts = seqs.groupBy("first_month").agg(F.count(F.lit(1)).alias("_cohort"))
+    active = (
+        seqs.select("first_month", F.explode("sequence").alias("period"))
+        .groupBy("first_month", "period")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    return active.join(cohorts, "first_month").select(
+        "first_month", "period", "customers",
+        (F.col("customers") / F.col("_cohort")).alias("share"),
+    )

@@ -37,6 +37,7 @@ CASES = [
     (features.macro_f1_period_rule, features.MACRO_F1_PERIOD_RULE_SQL),
     (features.macro_f1_majority_rule, features.MACRO_F1_MAJORITY_RULE_SQL),
     (features.purchase_gaps, features.PURCHASE_GAPS_SQL),
+    (features.retention_by_first_month, features.RETENTION_BY_FIRST_MONTH_SQL),
 ]
 
 
