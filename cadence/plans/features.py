@@ -29,7 +29,7 @@ def customer_sequences(spark: SparkSession, data_dir: str, settings: SequenceSet
     )
 
 
-# SQL shared by several reference queries: per clean row, the customer's first
+# SQL shared by several reference SQL strings: per clean row, the customer's first
 # time, elapsed whole days and 20-day period.
 _PERIODS_SQL = f"""
 SELECT row_index, customer_labels, time, first_time,

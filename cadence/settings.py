@@ -1,4 +1,4 @@
-"""Parameters of the workflow, each with the default the original job used."""
+"""Parameters of the workflow and their defaults."""
 
 from __future__ import annotations
 
