@@ -30,7 +30,7 @@ def test_job_matches_sql(spark, table_dir, job, sql):
 
 
 def test_odd_lines(spark):
-    # Hand-made drop lines covering each parsing rule.
+    # Drop lines made up for the test, covering each parsing rule.
     f = "landing/feed-1/purchases_20200110.csv"
     rows = [
         (f, 1, "0", " 1001 ", "2020-01-02 10:00:00", " 3 ", " S1 "),
@@ -112,3 +112,21 @@ def test_keyed_table_upsert_and_compaction(spark, scratch):
     table.insert_new(spark.createDataFrame([(1, "x"), (4, "y")], schema))
     assert {tuple(r) for r in table.read(latest_per_key=True).collect()} == {
         (1, "e"), (2, "c"), (3, "d"), (4, "y")}
+
+
+def test_half_written_batch_is_ignored(spark, tiny_dir, scratch):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    log, before = jobs.merge_all(spark, tiny_dir, scratch)
+    merged = rows_of_spark(log.read())
+    # A batch folder left by a stopped writer: files, but no _SUCCESS marker.
+    stray = f"{scratch}/purchase_log/batch=99"
+    os.makedirs(stray)
+    pq.write_table(pa.table({"row_index": [10**12], "customer_labels": [1]}), f"{stray}/part-0.parquet")
+    assert rows_of_spark(log.read()) == merged
+    log2, _ = jobs.merge_all(spark, tiny_dir, scratch)
+    assert rows_of_spark(log2.read()) == merged
+    assert 99 not in log2.batches()

@@ -47,7 +47,7 @@ def test_oversampling_balances_and_keeps_classes(spark, tiny_dir):
 
 
 def test_single_minority_customer_takes_every_draw(spark):
-    # Four customers: one in class 0, three in class 1; the one gets 3 copies.
+    # Four made-up customers: one in class 0, three in class 1; the one gets 3 copies.
     df = spark.createDataFrame([(1, 0), (2, 1), (3, 1), (4, 1)], "k long, y int")
     got = {r.k: (r.y, r.repeat_count) for r in sampling.oversample(spark, df, "k", "y", 43).collect()}
     assert got == {1: (0, 3), 2: (1, 1), 3: (1, 1), 4: (1, 1)}
