@@ -180,26 +180,32 @@ def _span_updater(width_days: int):
         import numpy as np
         import pandas as pd
 
-        los, his = {}, {}
+        parts_b, parts_lo, parts_hi = [], [], []
         if state.exists:
             b, lo, hi = state.get
-            for x, l, h in zip(b, lo, hi):
-                los[x], his[x] = l, h
+            parts_b.append(np.asarray(b, dtype=np.int64))
+            parts_lo.append(np.asarray(lo, dtype=np.int64))
+            parts_hi.append(np.asarray(hi, dtype=np.int64))
         for pdf in batches:
             t = pdf["t_us"].to_numpy(dtype=np.int64)
-            g = pd.DataFrame({"b": t // bucket_us, "t": t}).groupby("b")["t"].agg(["min", "max"])
-            for x, l, h in zip(g.index.to_numpy(), g["min"].to_numpy(), g["max"].to_numpy()):
-                x, l, h = int(x), int(l), int(h)
-                los[x] = min(los.get(x, l), l)
-                his[x] = max(his.get(x, h), h)
-        buckets = sorted(los)
-        state.update((buckets, [los[x] for x in buckets], [his[x] for x in buckets]))
-        first = min(los.values())
-        periods = sorted({(v - first) // DAY_US // width_days + 1
-                          for x in buckets for v in (los[x], his[x])})
+            parts_b.append(t // bucket_us)
+            parts_lo.append(t)
+            parts_hi.append(t)
+        b = np.concatenate(parts_b)
+        lo = np.concatenate(parts_lo)
+        hi = np.concatenate(parts_hi)
+        order = np.argsort(b, kind="stable")
+        b, lo, hi = b[order], lo[order], hi[order]
+        buckets, starts = np.unique(b, return_index=True)
+        lo = np.minimum.reduceat(lo, starts)
+        hi = np.maximum.reduceat(hi, starts)
+        state.update((buckets.tolist(), lo.tolist(), hi.tolist()))
+        first = lo.min()
+        periods = np.unique(np.concatenate([lo, hi]) - first) // DAY_US // width_days + 1
+        periods = np.unique(periods).astype(np.int32)
         yield pd.DataFrame({
             "customer_labels": [int(key[0])],
-            "sequence": [[int(p) for p in periods]],
+            "sequence": [periods.tolist()],
             "n_periods": [len(periods)],
         })
 
