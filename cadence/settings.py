@@ -83,4 +83,8 @@ class ModelSettings:
     # Rows one training shard holds; the shard count follows from the data
     # size, never from the cluster size, so results do not depend on it.
     rows_per_shard: int = 8192
+    # Weight averages per epoch: each shard trains on one slice of its rows per
+    # round, then all shards are averaged.  More rounds keep shards closer
+    # together when there are many of them.
+    syncs_per_epoch: int = 1
     sequence: SequenceSettings = field(default_factory=SequenceSettings)

@@ -81,3 +81,11 @@ def test_workflow_beats_majority_class(spark, small_dir):
     test = run.data.test_customers.selectExpr("binned_transactions", f"{majority} AS prediction")
     floor = macro_f1_summary(test, "binned_transactions", "prediction").first().macro_f1
     assert row.macro_f1 > floor
+
+
+def test_several_averages_per_epoch(spark, tiny_dir, scratch):
+    settings = ModelSettings(units=4, epochs=2, rows_per_shard=120, syncs_per_epoch=3)
+    run = jobs.train_workflow(spark, tiny_dir, f"{scratch}/s", settings)
+    history = sorted(run.fit.history().collect())
+    assert [r.epoch for r in history] == [1, 2] and history[0].kept
+    assert run.state.step > 0 and run.artifact is not None
