@@ -137,3 +137,19 @@ def test_results_do_not_depend_on_partitioning(spark, tiny_dir):
     b = sequences.sequence_features(cleaning.clean_log(raw.repartition(7, "time")),
                                     "customer_labels", "time")
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_day_counts_ignore_session_zone(spark):
+    rows = [(1, dt.datetime(2020, 3, 7, 2, 30)), (1, dt.datetime(2020, 3, 8, 2, 15)),
+            (1, dt.datetime(2020, 3, 27, 2, 29)), (1, dt.datetime(2020, 3, 27, 2, 31))]
+    df = spark.createDataFrame(rows, "customer_labels long, time timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ny = sequences.period_sequences(df, "customer_labels", "time").first().sequence
+        ny_days = sequences.period_sequences(df, "customer_labels", "time", 1).first().sequence
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    utc = sequences.period_sequences(df, "customer_labels", "time").first().sequence
+    assert ny == utc == [1, 2]
+    assert ny_days == [1, 20, 21]
