@@ -27,6 +27,14 @@ def streaming_ingest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_tables(spark, f"{root}/tables").accepted.read().select(*drops.ACCEPTED_COLUMNS)
 
 
+def streaming_drop_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-file drop summary, maintained by the streaming ingest."""
+    root = new_run_dir(spark, "streaming_drop_summary")
+    lines = _stream(spark, data_dir, "purchase_text", PURCHASE_TEXT_SCHEMA)
+    jobs.ingest_drops_stream(spark, lines, f"{root}/tables", f"{root}/checkpoint")
+    return jobs.drop_file_summary(spark, f"{root}/tables")
+
+
 def streaming_clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean purchase log, maintained from the log read as a stream."""
     root = new_run_dir(spark, "streaming_clean")

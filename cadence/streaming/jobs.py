@@ -19,10 +19,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cadence.functions.columns import EPOCH_ANCHOR, is_incomplete, volume_class
+from cadence.functions.columns import EPOCH_ANCHOR, elapsed_days, is_incomplete, volume_class
 from cadence.operators import scoring
 from cadence.operators import sequences as seq
-from cadence.plans.drops import PREDICTIONS_SCHEMA, ingest
+from cadence.plans.drops import PREDICTIONS_SCHEMA, drop_tables, ingest
 from cadence.settings import LogColumns, SequenceSettings
 from cadence.sources.keyed import KeyedTable
 from cadence.sources.models import SequenceModel
@@ -58,11 +58,54 @@ def run(query_stream, checkpoint: str, handler, output_mode: str = "append",
 
 # --- ingestion --------------------------------------------------------------------
 
+FILE_LINES_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("lines", T.LongType()),
+])
+
+
+def file_lines_table(spark: SparkSession, root: str) -> KeyedTable:
+    """Delivered lines per landed file (copies included), keyed by file."""
+    return KeyedTable(spark, f"{root}/file_lines", FILE_LINES_SCHEMA, ["file_name"])
+
+
 def ingest_drops_stream(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Ingest landed drop lines as files arrive, into the batch job's tables."""
-    return run(lines, checkpoint, lambda batch, _: ingest(spark, batch, root),
-               available_now=available_now)
+    """Ingest landed drop lines as files arrive, into the batch job's tables.
+
+    Each micro-batch holds whole files, so it also records every file's
+    delivered line count; a file offered again replaces its own count.
+    """
+    counts = file_lines_table(spark, root)
+
+    def handle(batch: DataFrame, _):
+        ingest(spark, batch, root)
+        counts.upsert(batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines")))
+
+    return run(lines, checkpoint, handle, available_now=available_now)
+
+
+def drop_file_summary(spark: SparkSession, root: str, late_days: int = 7) -> DataFrame:
+    """Per landed file, from the stream's tables: lines, distinct lines,
+    accepted, rejected and late accepted lines."""
+    tables = drop_tables(spark, root)
+    accepted = tables.accepted.read().select(
+        "file_name", "landing_date", F.lit(True).alias("ok"), "time")
+    rejected = tables.quarantine.read().select(
+        "file_name", "landing_date", F.lit(False).alias("ok"),
+        F.lit(None).cast("timestamp_ntz").alias("time"))
+    midnight = F.col("landing_date").cast("timestamp_ntz")
+    late = F.col("ok") & (elapsed_days(midnight, F.col("time")) > late_days)
+    per_file = accepted.unionByName(rejected).groupBy("file_name").agg(
+        F.first("landing_date").alias("landing_date"),
+        F.count(F.lit(1)).alias("distinct_lines"),
+        F.sum(F.col("ok").cast("long")).alias("accepted"),
+        F.sum((~F.col("ok")).cast("long")).alias("rejected"),
+        F.sum(F.coalesce(late, F.lit(False)).cast("long")).alias("late_lines"),
+    )
+    delivered = file_lines_table(spark, root).read(latest_per_key=True)
+    return per_file.join(delivered, "file_name", "inner").select(
+        "file_name", "landing_date", "lines", "distinct_lines", "accepted", "rejected", "late_lines")
 
 
 # --- cleaning ---------------------------------------------------------------------

@@ -142,3 +142,5 @@ def test_drop_files_offered_again_add_nothing(spark, tiny_dir, scratch):
     ) == rows_of_spark(drop_jobs.ingest_purchase_drops(spark, tiny_dir))
     assert rows_of_spark(tables.quarantine.read().select("file_name", "line_no", "reason", "raw_value")
                          ) == rows_of_spark(drop_jobs.quarantined_purchase_lines(spark, tiny_dir))
+    assert rows_of_spark(jobs.drop_file_summary(spark, f"{scratch}/tables")) == rows_of_spark(
+        drop_jobs.drop_file_summary(spark, tiny_dir))
