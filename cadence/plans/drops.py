@@ -248,8 +248,12 @@ def merge_drops_into_purchase_log(spark: SparkSession, data_dir: str) -> DataFra
 
 # --- incremental refreshes after a merge ----------------------------------------
 
+# Upserted tables are compacted once this many batches would be read together.
+COMPACT_AFTER = 32
+
+
 def feature_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, FEATURES_SCHEMA, [COLS.key])
+    return KeyedTable(spark, root, FEATURES_SCHEMA, [COLS.key], compact_after=COMPACT_AFTER)
 
 
 def features_of(log: DataFrame, settings: SequenceSettings = SequenceSettings()) -> DataFrame:
@@ -295,9 +299,10 @@ def rescore_changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         merged.select(*PURCHASES_SCHEMA.names).join(changed, COLS.key, "left_semi"), COLS
     )
     scored = scoring.score_histories(history, COLS.key, COLS.time, model)
-    predictions = KeyedTable(spark, f"{root}/predictions", PREDICTIONS_SCHEMA, [COLS.key])
-    predictions.upsert(scored)
-    return predictions.read_batch(predictions.batches()[-1])
+    predictions = KeyedTable(spark, f"{root}/predictions", PREDICTIONS_SCHEMA, [COLS.key],
+                             compact_after=COMPACT_AFTER)
+    written = predictions.upsert(scored)
+    return predictions.read_batch(written)
 
 
 

@@ -65,7 +65,8 @@ def new_attempt_path(root: str, batch: int) -> str:
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
-                 partition_by: list[str] | None = None, cluster_by: list[str] | None = None):
+                 partition_by: list[str] | None = None, cluster_by: list[str] | None = None,
+                 compact_after: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -75,6 +76,8 @@ class KeyedTable:
         # columns first, so each task writes few folders, then columns that
         # keep any one folder spread over many tasks.
         self.cluster_by = cluster_by or (self.partition_by + self.keys)
+        # Upserts write a new base once this many batches are read together.
+        self.compact_after = compact_after
 
     def batches(self) -> list[int]:
         """Committed batches from the newest base on."""
@@ -136,8 +139,10 @@ class KeyedTable:
             return rows.write
         return rows.repartitionByRange(*self.cluster_by).write.partitionBy(*self.partition_by)
 
-    def _write(self, rows: DataFrame) -> None:
-        self._writer(rows).parquet(f"{self.root}/batch={self._next_batch()}")
+    def _write(self, rows: DataFrame) -> int:
+        n = self._next_batch()
+        self._writer(rows).parquet(f"{self.root}/batch={n}")
+        return n
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not yet in the table (keys unique in ``rows``)."""
@@ -157,9 +162,14 @@ class KeyedTable:
         self._write(rows)
 
     def read_batch(self, batch: int) -> DataFrame:
-        """The rows one committed batch wrote."""
-        return self._raw().filter(F.col("batch") == batch).select(*self.schema.names)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Append rows that supersede the table's rows of the same keys."""
-        self._write(rows)
+        """The rows one committed batch wrote (also one older than the base)."""
+        path = committed_batch_paths(self.spark, self.root)[batch]
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def upsert(self, rows: DataFrame) -> int:
+        """Append rows that supersede the table's rows of the same keys;
+        returns the number of the batch written."""
+        n = self._write(rows)
+        if self.compact_after and len(self.batches()) > self.compact_after:
+            self.compact()
+        return n

@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from cadence.functions.columns import EPOCH_ANCHOR, elapsed_days, is_incomplete, volume_class
 from cadence.operators import scoring
 from cadence.operators import sequences as seq
-from cadence.plans.drops import PREDICTIONS_SCHEMA, drop_tables, ingest
+from cadence.plans.drops import COMPACT_AFTER, PREDICTIONS_SCHEMA, drop_tables, ingest
 from cadence.settings import LogColumns, SequenceSettings
 from cadence.sources.keyed import KeyedTable
 from cadence.sources.models import SequenceModel
@@ -66,7 +66,8 @@ FILE_LINES_SCHEMA = T.StructType([
 
 def file_lines_table(spark: SparkSession, root: str) -> KeyedTable:
     """Delivered lines per landed file (copies included), keyed by file."""
-    return KeyedTable(spark, f"{root}/file_lines", FILE_LINES_SCHEMA, ["file_name"])
+    return KeyedTable(spark, f"{root}/file_lines", FILE_LINES_SCHEMA, ["file_name"],
+                      compact_after=COMPACT_AFTER)
 
 
 def ingest_drops_stream(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str,
@@ -111,7 +112,7 @@ def drop_file_summary(spark: SparkSession, root: str, late_days: int = 7) -> Dat
 # --- cleaning ---------------------------------------------------------------------
 
 def clean_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, PURCHASES_SCHEMA, COLS.content)
+    return KeyedTable(spark, root, PURCHASES_SCHEMA, COLS.content, compact_after=COMPACT_AFTER)
 
 
 def clean_stream(spark: SparkSession, purchases: DataFrame, root: str, checkpoint: str,
@@ -153,7 +154,7 @@ def targets_stream(spark: SparkSession, purchases: DataFrame, root: str, checkpo
         F.min(cls).alias("_lo"),
         F.max(cls).alias("_hi"),
     )
-    table = KeyedTable(spark, root, TARGETS_SCHEMA, [COLS.key])
+    table = KeyedTable(spark, root, TARGETS_SCHEMA, [COLS.key], compact_after=COMPACT_AFTER)
 
     def upsert(batch: DataFrame, _):
         table.upsert(batch.select(
@@ -165,7 +166,8 @@ def targets_stream(spark: SparkSession, purchases: DataFrame, root: str, checkpo
 
 
 def target_rows(spark: SparkSession, root: str) -> DataFrame:
-    return KeyedTable(spark, root, TARGETS_SCHEMA, [COLS.key]).read(latest_per_key=True)
+    return KeyedTable(spark, root, TARGETS_SCHEMA, [COLS.key],
+                      compact_after=COMPACT_AFTER).read(latest_per_key=True)
 
 
 # --- sequences and scores ---------------------------------------------------------
@@ -198,8 +200,10 @@ class SequenceTables:
 
 def sequence_tables(spark: SparkSession, root: str, with_predictions: bool = False) -> SequenceTables:
     return SequenceTables(
-        KeyedTable(spark, f"{root}/sequences", SEQUENCES_SCHEMA, [COLS.key]),
-        KeyedTable(spark, f"{root}/predictions", PREDICTIONS_SCHEMA, [COLS.key])
+        KeyedTable(spark, f"{root}/sequences", SEQUENCES_SCHEMA, [COLS.key],
+                   compact_after=COMPACT_AFTER),
+        KeyedTable(spark, f"{root}/predictions", PREDICTIONS_SCHEMA, [COLS.key],
+                   compact_after=COMPACT_AFTER)
         if with_predictions else None,
     )
 

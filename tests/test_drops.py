@@ -130,3 +130,17 @@ def test_half_written_batch_is_ignored(spark, tiny_dir, scratch):
     log2, _ = jobs.merge_all(spark, tiny_dir, scratch)
     assert rows_of_spark(log2.read()) == merged
     assert 99 not in log2.batches()
+
+
+def test_upserts_compact_themselves(spark, scratch):
+    from cadence.sources.keyed import KeyedTable
+
+    schema = spark.createDataFrame([], "k long, v long").schema
+    table = KeyedTable(spark, f"{scratch}/c", schema, ["k"], compact_after=3)
+    for i in range(7):
+        table.upsert(spark.createDataFrame([(i % 2, i), (10 + i, i)], schema))
+    assert len(table.batches()) <= 3
+    got = {tuple(r) for r in table.read(latest_per_key=True).collect()}
+    assert got == {(0, 6), (1, 5)} | {(10 + i, i) for i in range(7)}
+    written = table.upsert(spark.createDataFrame([(5, 99)], schema))
+    assert {tuple(r) for r in table.read_batch(written).collect()} == {(5, 99)}
