@@ -273,7 +273,11 @@ def late_arriving_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     a running minimum within each chunk.
     """
     rows = clean_purchases(spark, data_dir).select(COLS.key, COLS.order, COLS.time)
-    rows = rows.withColumn("_chunk", F.floor(F.col(COLS.order) / F.lit(ORDER_CHUNK)))
+    # A non-nullable chunk keeps both branches identical, so the dedup
+    # shuffle below them runs once and is reused.
+    rows = rows.withColumn(
+        "_chunk", F.coalesce(F.floor(F.col(COLS.order) / F.lit(ORDER_CHUNK)), F.lit(0).cast("long"))
+    )
     chunk_min = rows.groupBy(COLS.key, "_chunk").agg(F.min(COLS.time).alias("_cmin"))
     before = Window.partitionBy(COLS.key).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1
