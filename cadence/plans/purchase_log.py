@@ -379,20 +379,23 @@ def approx_top_customers(
 ) -> DataFrame:
     """Customers holding at least ``share`` of clean rows.
 
-    A frequent-items sketch proposes at most about 1/support candidates
-    (support set a little under ``share`` so none is missed); only those are
-    then counted exactly, so the count job touches a bounded key list.
+    Two passes over the clean log.  A frequent-items sketch proposes at most
+    about 1/support candidates (support a little under ``share``, so none is
+    missed).  One grouped count then gives each candidate's exact count and,
+    in a single group for everyone else, the rest of the total.
     """
     clean = clean_purchases(spark, data_dir).select(COLS.key)
-    total = clean.count()
     support = share * 0.8
     found = clean.stat.freqItems([COLS.key], support).first()
     candidates = [c for c in (found[0] if found else []) if c is not None]
-    if not candidates:
-        return clean.limit(0).select(COLS.key, F.lit(0).cast("long").alias("est_purchases"))
-    counts = (
-        clean.filter(F.col(COLS.key).isin(candidates))
-        .groupBy(COLS.key)
-        .agg(F.count(F.lit(1)).alias("est_purchases"))
+    keyed = F.col(COLS.key).isin(candidates) if candidates else F.lit(False)
+    counts = clean.groupBy(F.when(keyed, F.col(COLS.key)).alias(COLS.key)).agg(
+        F.count(F.lit(1)).alias("est_purchases")
+    )
+    # At most 1/support + 1 groups, so one window over them is cheap.
+    everyone = Window.partitionBy()
+    return (
+        counts.withColumn("_total", F.sum("est_purchases").over(everyone))
+        .filter(F.col(COLS.key).isNotNull() & (F.col("est_purchases") >= F.lit(share) * F.col("_total")))
+        .select(COLS.key, "est_purchases")
     )
-    return counts.filter(F.col("est_purchases") >= F.lit(share * total))
