@@ -71,31 +71,33 @@ def consecutive_numbers(
 ) -> DataFrame:
     """Number rows start, start+1, ... in order of (``file_cols``, ``line_col``).
 
-    ``line_col`` is an integer position within a file.  Rows are cut into
-    (file, chunk of lines) groups; the running offsets of the groups come from
-    one row per group, and each row adds its place inside its group, so no
-    task ever holds a whole file or the whole table.
+    ``line_col`` is an integer position within a file.  Offsets are summed
+    level by level: per value of the first file column (a landing day), per
+    file within it, per chunk of lines within a file, and a row number inside
+    each chunk.  Every window but the first is partitioned by the level above;
+    the first runs over one row per distinct first-column value (days, bounded
+    by the calendar).  No task holds a whole file or the whole table.
     """
     chunked = df.withColumn("_chunk", F.floor(F.col(line_col) / F.lit(LINES_PER_CHUNK)))
-    groups = chunked.groupBy(*file_cols, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    per_file = groups.groupBy(*file_cols).agg(F.sum("_n").alias("_file_n"))
-    before_file = Window.orderBy(*file_cols).rowsBetween(Window.unboundedPreceding, -1)
-    file_off = per_file.select(
-        *file_cols, F.coalesce(F.sum("_file_n").over(before_file), F.lit(0)).alias("_file_off")
-    )
-    before_chunk = Window.partitionBy(*file_cols).orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    chunk_off = groups.select(
-        *file_cols, "_chunk", F.coalesce(F.sum("_n").over(before_chunk), F.lit(0)).alias("_chunk_off")
-    ).join(file_off, file_cols, "inner")
-    inside = Window.partitionBy(*file_cols, "_chunk").orderBy(line_col)
+    levels = [*file_cols, "_chunk"]
+    counts = chunked.groupBy(*levels).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(*levels)
+    total = None
+    for i, level in enumerate(levels):
+        parents = levels[:i]
+        per = counts.groupBy(*levels[: i + 1]).agg(F.sum("_n").alias("_m"))
+        before = Window.partitionBy(*parents).orderBy(level).rowsBetween(Window.unboundedPreceding, -1)
+        name = f"_off{i}"
+        per = per.select(*levels[: i + 1], F.coalesce(F.sum("_m").over(before), F.lit(0)).alias(name))
+        offsets = offsets.join(per, levels[: i + 1], "inner")
+        total = F.col(name) if total is None else total + F.col(name)
+    offsets = offsets.select(*levels, total.alias("_offset"))
+    inside = Window.partitionBy(*levels).orderBy(line_col)
     return (
-        chunked.join(chunk_off, [*file_cols, "_chunk"], "inner")
+        chunked.join(offsets, levels, "inner")
         .withColumn(
             number_col,
-            (start + F.col("_file_off") + F.col("_chunk_off") + F.row_number().over(inside) - 1)
-            .cast("long"),
+            (start + F.col("_offset") + F.row_number().over(inside) - 1).cast("long"),
         )
         .select(*df.columns, number_col)
     )

@@ -56,3 +56,18 @@ def test_split_and_oversampling_ignore_partitioning(spark):
     for k, y in rows:
         per_class[y] += c[k]
     assert per_class[0] == per_class[1] == sum(1 for _, y in rows if y == 1)
+
+
+def test_consecutive_numbers_follow_file_and_line_order(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from cadence.operators import ranking
+
+    monkeypatch.setattr(ranking, "LINES_PER_CHUNK", 4)
+    rng = random.Random(1)
+    rows = [(d, f"f{d}_{i}", line) for d in range(5) for i in range(rng.randint(1, 3))
+            for line in rng.sample(range(1, 30), rng.randint(1, 12))]
+    df = spark.createDataFrame(rows, "d int, f string, l int").repartition(3)
+    got = sorted((r.d, r.f, r.l, r.n) for r in
+                 ranking.consecutive_numbers(df, ["d", "f"], "l", F.lit(100), "n").collect())
+    assert got == [(d, f, line, 100 + i) for i, (d, f, line) in enumerate(sorted(rows))]
