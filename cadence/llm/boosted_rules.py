@@ -213,7 +213,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> Fl
                      list(FEATURES.values()))
 
 
-def judge_quality(docs: DataFrame, trees: FlatTrees, least: float = 0.5,
+def judge_quality(docs: DataFrame, trees: FlatTrees, least: float = 0.3,
                   fewest_words: int = 20, most_repeated: float = 0.3) -> DataFrame:
     """Every document's statistics, base rules and verdict.
 
