@@ -15,20 +15,41 @@ from cadence.session import new_run_dir
 MOST_BROADCAST_ROWS = 4_000_000
 
 
-def line_shingles(words: str, size: int = 12, long_word: int = 16) -> Column:
-    """Character shingles of a line split at spaces.
+def line_shingles(line: str, size: int = 12, long_word: int = 16) -> Column:
+    """Character shingles of a line.
 
-    One starts at every word and runs over the next ones, ``size`` characters in
-    all.  Words over ``long_word`` characters, as in scripts without spaces, have
-    one at each of their characters.
+    One of ``size`` characters starts at every word and runs over the next ones.
+    Where more than ``long_word`` characters of a word are left, as in scripts
+    without spaces, the next shingle starts one character later.
     """
-    column = F.col(words)
-    at_words = F.transform(column, lambda word, at: F.substring(
-        F.concat_ws(" ", word, F.get(column, at + 1), F.get(column, at + 2)), 1, size))
-    long_words = F.filter(column, lambda word: F.char_length(word) > long_word)
-    inside = F.flatten(F.transform(
-        long_words, lambda word: F.regexp_extract_all(word, F.lit(f"(?=(.{{{size}}}))"), 1)))
-    return F.when(F.size(long_words) > 0, F.concat(at_words, inside)).otherwise(at_words)
+    each = rf"(?=([^ ].{{0,{size - 1}}}))(?:[^ ]{{1,{long_word}}}+(?= |$)|[^ ])"
+    return F.regexp_extract_all(line, F.lit(each), 1)
+
+
+def shingle_hashes(line: str) -> Column:
+    return F.array_distinct(F.transform(line_shingles(line), lambda shingle: F.xxhash64(shingle)))
+
+
+def bitmap(shingles: str, words: int = 4) -> Column:
+    """A set of hashes as ``words`` 64-bit numbers: each hash sets one bit."""
+    def word(number: int) -> Column:
+        bits = F.transform(
+            F.filter(shingles, lambda value: F.pmod(value, F.lit(words)) == number),
+            lambda value: F.call_function("shiftleft", F.lit(1).cast("long"),
+                                          F.shiftright(value, 8).bitwiseAND(63).cast("int")))
+        return F.aggregate(bits, F.lit(0).cast("long"), lambda all_bits, bit: all_bits.bitwiseOR(bit))
+
+    return F.array(*[word(number) for number in range(words)])
+
+
+def may_be_similar(a: str, b: str, least: float, words: int = 4) -> Column:
+    """False only for sets that can't reach a Jaccard similarity of ``least``.
+
+    Two sets differ in at least as many hashes as their bitmaps differ in bits.
+    """
+    apart = sum(F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i]))
+                for i in range(words))
+    return apart <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (1 - least) / (1 + least)
 
 
 def band_keys(hashes: str, bands_log2: int = 3, rows: int = 3) -> Column:
@@ -96,10 +117,8 @@ def near_equal_lines(docs: DataFrame, least: float = 0.8, fewest_chars: int = 30
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    words = split_lines(docs, fewest_chars).withColumn(
-        "words", F.when(F.col("line_id").isNotNull(), F.split("line", " ")))
-    hashes = words.withColumn("hashes", F.sort_array(F.array_distinct(
-        F.transform(line_shingles("words"), lambda shingle: F.xxhash64(shingle)))))
+    hashes = split_lines(docs, fewest_chars).withColumn("hashes", F.when(
+        F.col("line_id").isNotNull(), F.sort_array(shingle_hashes("line"))))
     lines = stored("lines", hashes.select(
         "doc_id", "line_no", F.col("line").isNotNull().alias("is_line"), "line_id",
         band_keys("hashes").alias("keys")))
@@ -116,9 +135,8 @@ def near_equal_lines(docs: DataFrame, least: float = 0.8, fewest_chars: int = 30
     if wanted.count() <= MOST_BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     texts = split_lines(docs, fewest_chars).select("line_id", "line").join(wanted, "line_id", "left_semi")
-    texts = texts.dropDuplicates(["line_id"]).withColumn("words", F.split("line", " "))
-    shingles = stored("shingles", texts.select(
-        "line_id", F.array_distinct(line_shingles("words")).alias("shingles")))
+    texts = texts.dropDuplicates(["line_id"])
+    shingles = stored("shingles", texts.select("line_id", shingle_hashes("line").alias("shingles")))
 
     heads = members.where("line_id != head").select(
         F.col("line_id").alias("a"), F.col("head").alias("b")).distinct()
@@ -127,9 +145,13 @@ def near_equal_lines(docs: DataFrame, least: float = 0.8, fewest_chars: int = 30
     rooted = members.join(roots.withColumnRenamed("key", "line_id"), "line_id", "left").select(
         "key", "line_id", F.coalesce("root", "line_id").alias("root"))
     open_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    rooted = stored("open", rooted.join(open_keys.where("low != high").select("key"), "key"))
+    outlines = stored("outlines", shingles.select(
+        "line_id", bitmap("shingles").alias("bits"), F.size("shingles").alias("size")))
+    rooted = stored("open", rooted.join(open_keys.where("low != high").select("key"), "key").join(
+        outlines, "line_id"))
     left, right = rooted.alias("l"), rooted.alias("r")
-    others = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.root") < F.col("r.root")))
+    others = left.join(right, (F.col("l.key") == F.col("r.key"))
+                       & (F.col("l.root") < F.col("r.root")) & may_be_similar("l", "r", least))
     others = others.select(F.col("l.line_id").alias("a"), F.col("r.line_id").alias("b")).distinct()
     rest = stored("other-links", similar_pairs(others, shingles, least))
     if not rest.isEmpty():
