@@ -39,7 +39,7 @@ class WordTraits(dict):
     """
 
     def __init__(self, buckets: int, used: set[int] | None = None,
-                 most_words: int = 300_000) -> None:
+                 most_words: int = 100_000) -> None:
         super().__init__()
         self.buckets, self.used, self.most_words = buckets, used, most_words
 
@@ -84,15 +84,13 @@ def fit_chain(texts: Sequence[str], labels: dict[str, np.ndarray], buckets: int
     beginnings in fewer than ``fewest_texts`` texts have no weight.  Without texts, every probability is low.
     """
     traits = WordTraits(buckets)
-    found = [np.array(sorted(traits.of(text)), int) for text in texts]
+    found = [np.fromiter(traits.of(text), np.int32) for text in texts]
     size = len(found)
-    column = np.concatenate([*found, np.empty(0, int)])
-    row = np.repeat(np.arange(size), [len(x) for x in found])
-    used, column = np.unique(column, return_inverse=True)
-    common = np.bincount(column, minlength=len(used)) >= fewest_texts
-    keep = common[column]
-    place = np.cumsum(common) - 1
-    row, column, used = row[keep], place[column[keep]], used[common]
+    column = np.concatenate([*found, np.empty(0, np.int32)])
+    row = np.repeat(np.arange(size, dtype=np.int32), [len(x) for x in found])
+    common = np.bincount(column, minlength=buckets) >= fewest_texts
+    keep, place = common[column], np.cumsum(common, dtype=np.int32) - 1
+    row, column, used = row[keep], place[column[keep]], np.flatnonzero(common)
     fold = np.arange(size) % folds
     count = len(labels)
     words = np.zeros((buckets, count), np.float32)
@@ -103,7 +101,7 @@ def fit_chain(texts: Sequence[str], labels: dict[str, np.ndarray], buckets: int
             break
         target = np.asarray(target, float)
         every = _fit_one(row, column, len(used), before, target, np.ones(size), penalty)
-        words[used, k], earlier[k, :k], constant[k] = np.split(every, [len(used), len(used) + k])
+        words[used, k], earlier[k, :k], constant[k] = every[:len(used)], every[len(used):-1], every[-1]
         if k + 1 < count:
             held = np.zeros(size)
             for f in range(folds):
@@ -154,7 +152,7 @@ def _fit_told(row, column, width, before, target, use, penalty):
     return minimise(loss, np.zeros(width + before.shape[1] + 1))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> Chain:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 5000) -> Chain:
     """Fit a chain on at most ``sample_rows`` labelled documents.
 
     The last category is the label ``toxic``.  The ones before it split toxic
