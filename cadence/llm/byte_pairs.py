@@ -12,9 +12,10 @@ import os
 import re
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 from heapq import heappop, heappush
+from struct import pack
 
 import numpy as np
 from pyspark import SparkFiles
@@ -52,51 +53,6 @@ def _replace(text: str, classes: dict[str, str], form: str) -> str:
     return text
 
 
-class RankQueue:
-    """Positions waiting at merge ranks, lowest rank first.
-
-    Each rank has a bucket of positions.  Three levels of 64-bit words mark the
-    ranks whose bucket is not empty, so the lowest one takes three
-    find-first-set steps however many ranks and positions there are.
-    """
-
-    def __init__(self, ranks: int) -> None:
-        if ranks > 1 << 18:
-            raise ValueError("three levels of 64-bit words hold 262144 ranks at most")
-        self.low = [0] * ((ranks >> 6) + 1)
-        self.middle = [0] * ((ranks >> 12) + 1)
-        self.top = 0
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        self.low[rank >> 6] |= 1 << (rank & 63)
-        self.middle[rank >> 12] |= 1 << (rank >> 6 & 63)
-        self.top |= 1 << (rank >> 12)
-
-    def pop(self) -> tuple[int, int]:
-        """The lowest rank and the leftmost position that waits at it."""
-        a = (self.top & -self.top).bit_length() - 1
-        word = self.middle[a]
-        b = a << 6 | (word & -word).bit_length() - 1
-        word = self.low[b]
-        rank = b << 6 | (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.low[b] &= word - 1
-            if not self.low[b]:
-                self.middle[a] &= self.middle[a] - 1
-                if not self.middle[a]:
-                    self.top &= self.top - 1
-        return rank, position
-
-
 class BytePairs(dict):
     """An encoder and decoder over one table of merge ranks.
 
@@ -105,12 +61,14 @@ class BytePairs(dict):
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN,
-                 max_pieces: int = 400_000) -> None:
+                 max_pieces: int = 600_000) -> None:
         super().__init__()
         self.ranks = ranks
         self.split = compile_split(pattern).findall
         self.max_pieces = max_pieces
-        self.queue = RankQueue(max(ranks.values()) + 1)
+        if max(ranks.values()) >= 1 << 18:
+            raise ValueError("three levels of 64-bit words hold 262144 ranks at most")
+        self.low, self.middle = [0] * (1 << 12), [0] * (1 << 6)
         self.tokens = {rank: token for token, rank in ranks.items()}
 
     @classmethod
@@ -120,7 +78,8 @@ class BytePairs(dict):
         return cls({base64.b64decode(token): int(rank) for token, rank in pairs}, **options)
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self.merge(piece.encode()), dtype="<u4").tobytes()
+        ids = self.merge(piece.encode())
+        packed = pack(f"<{len(ids)}I", *ids)
         if len(piece) <= 64:
             if len(self) >= self.max_pieces:
                 self.clear()
@@ -128,37 +87,60 @@ class BytePairs(dict):
         return packed
 
     def merge(self, piece: bytes) -> list[int]:
-        """Ids of one piece."""
-        ranks, queue = self.ranks, self.queue
+        """Ids of one piece.
+
+        Each merge rank has a bucket with the positions of pairs that wait at it.
+        Three levels of 64-bit words mark the ranks whose bucket is not empty, so
+        the lowest one takes three find-first-set steps, however many pairs wait.
+        A pair that a merge has changed leaves its old entry behind; entries are
+        checked when their turn comes.
+        """
+        ranks, low, middle, top = self.ranks, self.low, self.middle, 0
         if piece in ranks:
             return [ranks[piece]]
         size = len(piece)
         # A linked list of parts, by start: where each ends, and the part before it.
-        end = list(range(1, size + 1))
-        before = list(range(-1, size - 1))
-        # The rank at which the pair starting here waits; other queue entries are stale.
-        waits = [ranks.get(piece[i:i + 2], -1) for i in range(size - 1)] + [-1]
-        for i, rank in enumerate(waits):
-            if rank >= 0:
-                queue.push(rank, i)
-        while queue.top:
-            rank, i = queue.pop()
+        end = [*range(1, size + 1), size]
+        before = list(range(-1, size))
+        waits = [-1] * (size + 1)
+        buckets: dict[int, list[int]] = {}
+        changed: Iterable[int] = range(size - 1)
+        while True:
+            for i in changed:
+                after = end[i]
+                rank = waits[i] = ranks.get(piece[i:end[after]], -1) if after < size else -1
+                if rank in buckets:
+                    heappush(buckets[rank], i)
+                elif rank >= 0:
+                    buckets[rank] = [i]
+                    word = rank >> 6
+                    low[word] |= 1 << (rank & 63)
+                    middle[word >> 6] |= 1 << (word & 63)
+                    top |= 1 << (word >> 6)
+            if not top:
+                break
+            high = (top & -top).bit_length() - 1
+            bits = middle[high]
+            word = high << 6 | (bits & -bits).bit_length() - 1
+            bits = low[word]
+            rank = word << 6 | (bits & -bits).bit_length() - 1
+            bucket = buckets[rank]
+            i = heappop(bucket)
+            if not bucket:
+                del buckets[rank]
+                low[word] = bits = bits & (bits - 1)
+                if not bits:
+                    middle[high] = bits = middle[high] & (middle[high] - 1)
+                    if not bits:
+                        top &= top - 1
             if waits[i] != rank:
+                changed = ()
                 continue
             joined = end[i]
             waits[joined] = -1
-            stop = end[i] = end[joined]
-            waits[i] = -1
-            if stop < size:
-                before[stop] = i
-                waits[i] = ranks.get(piece[i:end[stop]], -1)
-                if waits[i] >= 0:
-                    queue.push(waits[i], i)
-            left = before[i]
-            if left >= 0:
-                waits[left] = ranks.get(piece[left:stop], -1)
-                if waits[left] >= 0:
-                    queue.push(waits[left], left)
+            end[i] = end[joined]
+            before[end[i]] = i
+            changed = (before[i], i) if i else (i,)
         ids, i = [], 0
         while i < size:
             ids.append(ranks[piece[i:end[i]]])

@@ -30,18 +30,6 @@ def test_ids_equal_the_library_and_decode_to_the_text(pairs):
         assert pairs.decode(packed) == text.encode()
 
 
-def test_rank_queue_pops_in_order():
-    rng = random.Random(4)
-    queue, waiting = byte_pairs.RankQueue(100_000), []
-    for _ in range(3000):
-        if waiting and rng.random() < 0.5:
-            waiting.sort()
-            assert queue.pop() == waiting.pop(0)
-        else:
-            waiting.append((rng.choice([0, 63, 64, 4095, 4096, rng.randrange(100_000)]), rng.randrange(99)))
-            queue.push(*waiting[-1])
-
-
 def test_documents_round_trip(spark):
     rows = [(1, "Héllo wörld", "x"), (1, None, "y"), (None, "", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
