@@ -126,10 +126,14 @@ def near_equal_lines(docs: DataFrame, least: float = 0.8, fewest_chars: int = 30
     place = F.struct("doc_id", "line_no")
     distinct = stored("distinct", lines.where("line_id is not null").groupBy("line_id").agg(
         F.min(place).alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys")))
-    keyed = distinct.select("line_id", F.explode("keys").alias("key"))
+    keyed = distinct.select("line_id", "copies", F.explode("keys").alias("key"))
+    # The line with most copies is the likeliest origin of the others.
+    most_copied = F.max(F.struct("copies", "line_id")).getField("line_id")
     shared = stored("shared", keyed.groupBy("key").agg(
-        F.min("line_id").alias("head"), F.max("line_id").alias("last")).where("head != last"))
-    members = stored("members", keyed.join(shared.select("key", "head"), "key"))
+        most_copied.alias("head"), F.min("line_id").alias("low"), F.max("line_id").alias("high"),
+    ).where("low != high"))
+    members = stored("members", keyed.select("line_id", "key").join(
+        shared.select("key", "head"), "key"))
 
     wanted = members.select("line_id").distinct().checkpoint()
     if wanted.count() <= MOST_BROADCAST_ROWS:
@@ -146,12 +150,15 @@ def near_equal_lines(docs: DataFrame, least: float = 0.8, fewest_chars: int = 30
         "key", "line_id", F.coalesce("root", "line_id").alias("root"))
     open_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     outlines = stored("outlines", shingles.select(
-        "line_id", bitmap("shingles").alias("bits"), F.size("shingles").alias("size")))
+        "line_id", bitmap("shingles").alias("bits"), F.size("shingles").alias("size"),
+        F.sort_array("shingles").alias("hashes")).withColumn("keys", band_keys("hashes")).drop("hashes"))
     rooted = stored("open", rooted.join(open_keys.where("low != high").select("key"), "key").join(
         outlines, "line_id"))
     left, right = rooted.alias("l"), rooted.alias("r")
     others = left.join(right, (F.col("l.key") == F.col("r.key"))
-                       & (F.col("l.root") < F.col("r.root")) & may_be_similar("l", "r", least))
+                       & (F.col("l.root") < F.col("r.root")) & may_be_similar("l", "r", least)
+                       # Lines that share several keys meet at the least of them.
+                       & (F.array_min(F.array_intersect("l.keys", "r.keys")) == F.col("l.key")))
     others = others.select(F.col("l.line_id").alias("a"), F.col("r.line_id").alias("b")).distinct()
     rest = stored("other-links", similar_pairs(others, shingles, least))
     if not rest.isEmpty():
