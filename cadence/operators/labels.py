@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from cadence.functions.columns import one_hot, volume_class
 from cadence.settings import LogColumns
 
-# Upper bound on the number of distinct classes a label encoder may learn;
-# the class list is brought to the driver, so its size must be bounded.
-MAX_CLASSES = 10_000
-
 
 def label_rows(log: DataFrame, threshold: float = 1.0, cols: LogColumns = LogColumns()) -> DataFrame:
     """Add the volume class of every row (null when the volume is missing)."""
@@ -64,10 +60,7 @@ def label_conflicts(
 
 def fit_classes(labelled: DataFrame, label: str) -> list[int]:
     """The sorted distinct non-null classes; their count fixes one-hot width."""
-    distinct = labelled.select(label).where(F.col(label).isNotNull()).distinct()
-    rows = distinct.limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} distinct classes in {label!r}")
+    rows = labelled.select(label).where(F.col(label).isNotNull()).distinct().collect()
     return sorted(r[0] for r in rows)
 
 

@@ -41,8 +41,8 @@ def exact_rank(
 ) -> DataFrame:
     """Add ``rank_col``: 1..n within each group, in seeded random order.
 
-    ``n_rows`` (a count the caller already has) sizes the bucket count; the
-    count table it bounds (groups x 2^bits rows) is the only broadcast side.
+    ``n_rows`` (a count the caller already has) sizes the bucket count, and so
+    the table of offsets that joins the rows.
     """
     bits = bucket_bits(n_rows)
     hashed = df.withColumn("_h", seeded_hash(seed, *key_cols)).withColumn(
@@ -55,7 +55,7 @@ def exact_rank(
     )
     inside = Window.partitionBy(*group_cols, "_b").orderBy("_h", *key_cols)
     return (
-        hashed.join(F.broadcast(offsets), [*group_cols, "_b"], "inner")
+        hashed.join(offsets, [*group_cols, "_b"], "inner")
         .withColumn(rank_col, (F.col("_off") + F.row_number().over(inside)).cast("long"))
         .select(*df.columns, rank_col)
     )

@@ -12,16 +12,22 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.operators.labels import MAX_CLASSES
 from cadence.operators.ranking import exact_rank, seeded_hash
 
 
+# Draws that one array of the oversampling holds.
+DRAWS_PER_STEP = 100_000
+
+
 def class_counts(customers: DataFrame, label: str) -> dict[int, int]:
-    """Customers per class, brought to the driver (the class list is bounded)."""
-    rows = customers.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes in {label!r}")
-    return {r[0]: r[1] for r in rows}
+    """Customers per class: one number per class, brought to the driver."""
+    return {r[0]: r[1] for r in customers.groupBy(label).count().collect()}
+
+
+def _per_class(customers: DataFrame, label: str, values: dict[int, int], name: str) -> DataFrame:
+    """A table of one value per class, to join with the customers."""
+    kind = customers.schema[label].dataType.simpleString()
+    return customers.sparkSession.createDataFrame(list(values.items()), f"`{label}` {kind}, `{name}` bigint")
 
 
 def _exact(x: float) -> Fraction:
@@ -57,13 +63,9 @@ def stratified_split(
     counts = class_counts(customers, label)
     quotas = stratified_quotas(counts, test_fraction)
     ranked = exact_rank(customers, [label], [key], seed, sum(counts.values()), "_rank")
-    quota = F.create_map(*[x for k, q in quotas.items() for x in (F.lit(k), F.lit(q))])
-    return ranked.withColumn(
-        split_col,
-        F.when(F.col("_rank") <= F.element_at(quota, F.col(label)), F.lit("train")).otherwise(
-            F.lit("test")
-        ),
-    ).drop("_rank")
+    places = _per_class(customers, label, quotas, "_places")
+    split = F.when(F.col("_rank") <= F.col("_places"), F.lit("train")).otherwise(F.lit("test"))
+    return ranked.join(places, label).select(*customers.columns, split.alias(split_col))
 
 
 def holdout(
@@ -96,17 +98,17 @@ def oversample(
         return customers.select(key, label, F.lit(1).cast("long").alias(count_col))
     m = max(counts.values())
     ranked = exact_rank(customers.select(key, label), [label], [key], seed, sum(counts.values()), "_rank")
-    draws = None
-    for k, c in sorted(counts.items()):
-        if c >= m:
-            continue
-        d = spark.range(m - c).select(
-            F.lit(k).cast(customers.schema[label].dataType).alias(label),
-            (F.pmod(seeded_hash(seed, F.lit(k), F.col("id")), F.lit(c)) + 1).alias("_rank"),
-        )
-        draws = d if draws is None else draws.unionByName(d)
-    if draws is None:
-        return ranked.select(key, label, F.lit(1).cast("long").alias(count_col))
+    smaller = {k: c for k, c in counts.items() if c < m}
+    # Draws are numbered in two steps, so no single array grows with the class.
+    missing = m - F.col("_size")
+    starts = F.explode(F.sequence(F.lit(0), missing - 1, F.lit(DRAWS_PER_STEP)))
+    numbers = F.explode(F.sequence(
+        F.col("_start"), F.least(F.col("_start") + DRAWS_PER_STEP, missing) - 1))
+    draws = (
+        _per_class(customers, label, smaller, "_size")
+        .withColumn("_start", starts).withColumn("_id", numbers)
+        .select(label, (F.pmod(seeded_hash(seed, label, "_id"), F.col("_size")) + 1).alias("_rank"))
+    )
     hits = draws.groupBy(label, "_rank").agg(F.count(F.lit(1)).alias("_hits"))
     return ranked.join(hits, [label, "_rank"], "left").select(
         key, label, (F.lit(1) + F.coalesce(F.col("_hits"), F.lit(0))).cast("long").alias(count_col)

@@ -18,7 +18,7 @@ from cadence.plans.purchase_log import COLS
 from cadence.session import new_run_dir
 from cadence.settings import SequenceSettings
 from cadence.sources import drops, models
-from cadence.sources.keyed import MAX_PARTITIONS, KeyedTable
+from cadence.sources.keyed import KeyedTable, partitions_of
 from cadence.sources.tables import PURCHASES_SCHEMA, read_table
 
 # Accepted lines whose time is more than this many whole days before their
@@ -195,21 +195,13 @@ def merge_drops(spark: SparkSession, table: KeyedTable, accepted: DataFrame,
     check reads only the log partitions of the landing days being merged.
     Returns the rows this merge adds (empty when nothing is new).
     """
-    days = [r[0] for r in
-            accepted.select("landing_date").distinct().limit(MAX_PARTITIONS + 1).collect()]
-    merged = table.read().filter(F.col("source_date").isNotNull())
-    if not days:
-        merged = None
-    elif len(days) <= MAX_PARTITIONS:
-        merged = merged.filter(F.col("source_date").isin(*days))
-    new = accepted
-    if merged is not None:
-        new = accepted.join(
-            merged.select(F.col("source_file").alias("file_name"),
-                          F.col("source_line").alias("line_no")),
-            ["file_name", "line_no"],
-            "left_anti",
-        )
+    merged = table.read().filter(
+        F.col("source_file").isNotNull() & partitions_of(accepted, "landing_date", "source_date"))
+    new = accepted.join(
+        merged.select(F.col("source_file").alias("file_name"), F.col("source_line").alias("line_no")),
+        ["file_name", "line_no"],
+        "left_anti",
+    )
     top = largest_index(table) if top is None else top
     start = F.lit(top + 1).cast("long")
     numbered = consecutive_numbers(new, ["landing_date", "file_name"], "line_no", start, COLS.order)

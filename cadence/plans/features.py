@@ -362,7 +362,8 @@ def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     inside a history that the model sees only as jumps in period numbers.
     """
     seqs = customer_sequences(spark, data_dir)
-    latest = seqs.agg(F.max("last_time")).first()[0]
+    # As text, so that no time zone touches it on the way.
+    latest = seqs.agg(F.max("last_time").cast("string")).first()[0]
     s = F.col("sequence")
     steps = F.zip_with(F.slice(s, 2, F.greatest(F.size(s) - 1, F.lit(0))),
                        F.slice(s, 1, F.greatest(F.size(s) - 1, F.lit(0))),

@@ -16,7 +16,9 @@ from cadence.streaming import jobs
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    return jobs.file_stream(spark, data_dir, schema, f"{name}.parquet")
+    # The pattern makes the stream list a table stored as one file and one
+    # stored as a folder of part files alike.
+    return jobs.file_stream(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]", schema)
 
 
 def streaming_ingest_drops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Most partitions one insert may touch before the existing table is read whole.
-MAX_PARTITIONS = 10_000
 # Marks a batch written by compaction; reads start at the newest one.
 BASE_MARKER = "_BASE"
 
@@ -63,6 +61,17 @@ def new_attempt_path(root: str, batch: int) -> str:
     return f"{root.rstrip('/')}/batch={batch}-{uuid.uuid4().hex[:12]}"
 
 
+def partitions_of(rows: DataFrame, column: str, stored: str | None = None) -> Column:
+    """A filter on the partitions of ``stored`` in which ``rows`` can lie.
+
+    It spans the rows' least to greatest value of ``column``, and the partition
+    of rows that have none.
+    """
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    stored = stored or column
+    return F.col(stored).isNull() | F.col(stored).between(F.lit(low), F.lit(high))
+
+
 class KeyedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
                  partition_by: list[str] | None = None, cluster_by: list[str] | None = None,
@@ -148,17 +157,9 @@ class KeyedTable:
         """Append the rows whose key is not yet in the table (keys unique in ``rows``)."""
         existing = self._raw()
         if existing is not None:
-            on = self.partition_by + [k for k in self.keys if k not in self.partition_by]
-            existing = existing.select(*on)
             if len(self.partition_by) == 1:
-                # Read only the partitions the new rows fall in; their number is
-                # bounded (a partition is a landing day), and checked.
-                part = self.partition_by[0]
-                values = [r[0] for r in rows.select(part).distinct().limit(MAX_PARTITIONS + 1).collect()]
-                if len(values) <= MAX_PARTITIONS:
-                    existing = existing.filter(F.col(part).isin(*[v for v in values if v is not None])
-                                               | (F.col(part).isNull() if None in values else F.lit(False)))
-            rows = rows.join(existing, on, "left_anti")
+                existing = existing.filter(partitions_of(rows, self.partition_by[0]))
+            rows = rows.join(existing.select(*self.keys), self.keys, "left_anti")
         self._write(rows)
 
     def read_batch(self, batch: int) -> DataFrame:

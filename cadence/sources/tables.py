@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,31 +74,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_purchase_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read purchase logs exported as CSV with a header and a leading index.
+    """Read a purchase log exported as CSV, by the names in its header.
 
-    All fields are read as text under a declared schema (no inference); the
-    index becomes ``row_index`` and missing-value tokens become null.  A field
-    that does not parse is null as well, so the cleaning step drops its row.
+    Columns may come in any order.  The leading index, whatever its name, becomes
+    ``row_index``; a missing store column is null; other columns follow as text.
+    Missing-value tokens become null.  So does a field that does not parse, and
+    the cleaning step then drops its row.  ``path`` may be a folder of files that
+    share one header.
     """
-    raw_schema = T.StructType([
-        T.StructField("row_index", T.StringType()),
-        T.StructField("customer_labels", T.StringType()),
-        T.StructField("time", T.StringType()),
-        T.StructField("transactions", T.StringType()),
-        T.StructField("store_code", T.StringType()),
-    ])
     raw = spark.read.csv(
-        path, header=True, schema=raw_schema, enforceSchema=True, multiLine=multi_line,
+        path, header=True, multiLine=multi_line, escape='"',
         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
     )
+    known = {"customer_labels": parse_whole_number, "time": parse_time,
+             "transactions": parse_decimal}
+    index = "row_index" if "row_index" in raw.columns else raw.columns[0]
+    others = [name for name in raw.columns if name not in {index, *known, "store_code"}]
 
-    def present(c: str):
-        return F.when(~is_missing_text(c), F.col(c))
+    def present(name: str) -> Column:
+        field = F.col(f"`{name}`")
+        return F.when(~is_missing_text(field), field)
 
+    store = present("store_code") if "store_code" in raw.columns else F.lit(None).cast("string")
     return raw.select(
-        parse_whole_number(present("row_index")).alias("row_index"),
-        parse_whole_number(present("customer_labels")).alias("customer_labels"),
-        parse_time(present("time")).alias("time"),
-        parse_decimal(present("transactions")).alias("transactions"),
-        present("store_code").alias("store_code"),
+        parse_whole_number(present(index)).alias("row_index"),
+        *[parse(present(name)).alias(name) for name, parse in known.items()],
+        store.alias("store_code"), *[present(name).alias(name) for name in others],
     )

@@ -31,12 +31,10 @@ from cadence.sources.tables import PURCHASES_SCHEMA
 COLS = LogColumns()
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
+def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
                 files_per_batch: int = 1) -> DataFrame:
     """Parquet files landing in ``folder`` (oldest first), under a declared schema."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
 
 
