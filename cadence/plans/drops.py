@@ -25,6 +25,11 @@ from cadence.sources.tables import PURCHASES_SCHEMA, read_table
 # file's landing day count as late.
 LATE_DAYS = 7
 
+PROGRESS_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField(COLS.order, T.LongType()),
+])
+
 MERGED_LOG_SCHEMA = T.StructType(
     list(PURCHASES_SCHEMA.fields)
     + [
@@ -232,9 +237,13 @@ def merge_all(spark: SparkSession, data_dir: str, root: str) -> tuple[KeyedTable
     return log, before
 
 
-def merge_drops_into_purchase_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchase log with every accepted drop line appended exactly once."""
-    log, _ = merge_all(spark, data_dir, new_run_dir(spark, "merge"))
+def merge_drops_into_purchase_log(spark: SparkSession, data_dir: str,
+                                  root: str | None = None) -> DataFrame:
+    """The purchase log with every accepted drop line appended exactly once.
+
+    ``root`` names the folder of a log to go on with; by default a new one starts.
+    """
+    log, _ = merge_all(spark, data_dir, root or new_run_dir(spark, "merge"))
     return log.read().select(*MERGED_COLUMNS)
 
 
@@ -266,24 +275,63 @@ def refresh_features(spark: SparkSession, table: KeyedTable, log: DataFrame, aft
     table.upsert(features_of(history))
 
 
-def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed feature table after merging the drops, refreshed only where history changed."""
-    root = new_run_dir(spark, "refresh_features")
-    table = feature_table(spark, f"{root}/features")
-    table.upsert(features_of(read_table(spark, data_dir, "purchases")))
-    log, before = merge_all(spark, data_dir, root)
-    refresh_features(spark, table, log.read(), before)
+class Progress:
+    """How far into the merged log the tables kept below ``root`` are up to date.
+
+    A table's mark moves after its refresh is written.  A job that stops between
+    the merge and the refresh therefore picks up the same rows when it runs again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.marks = KeyedTable(spark, f"{root}/progress", PROGRESS_SCHEMA, ["table_name"],
+                                compact_after=COMPACT_AFTER)
+
+    def of(self, name: str) -> int | None:
+        row = self.marks.read(latest_per_key=True).where(F.col("table_name") == name).first()
+        return None if row is None else row[COLS.order]
+
+    def move(self, name: str, row_index: int) -> None:
+        self.marks.upsert(self.spark.createDataFrame([(name, row_index)], PROGRESS_SCHEMA))
+
+
+def last_original_row(log: KeyedTable) -> int:
+    """The largest row index that didn't come from a drop (-1 if there is none)."""
+    top = log.read().where(F.col("source_file").isNull()).agg(F.max(COLS.order)).first()[0]
+    return -1 if top is None else top
+
+
+def refresh_customer_features(spark: SparkSession, data_dir: str,
+                              root: str | None = None) -> DataFrame:
+    """The keyed feature table after merging the drops, refreshed only where history changed.
+
+    ``root`` names the folder of tables to go on with; by default new ones start.
+    """
+    root = root or new_run_dir(spark, "refresh_features")
+    table, progress = feature_table(spark, f"{root}/features"), Progress(spark, root)
+    log, _ = merge_all(spark, data_dir, root)
+    done = progress.of("features")
+    if done is None:
+        table.upsert(features_of(log.read().where(F.col("source_file").isNull())))
+        done = last_original_row(log)
+    refresh_features(spark, table, log.read(), done)
+    progress.move("features", largest_index(log))
     return table.read(latest_per_key=True)
 
 
-def rescore_changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest-model scores of the customers whose clean history changed in the merge.
+def rescore_changed_customers(spark: SparkSession, data_dir: str,
+                              root: str | None = None) -> DataFrame:
+    """Latest-model scores of the customers whose clean history changed since the last rescore.
 
     The scores are upserted into a prediction table keyed by customer; the
-    rows of this refresh are returned.
+    rows of this refresh are returned.  ``root`` names the folder of tables to go
+    on with; by default new ones start.
     """
-    root = new_run_dir(spark, "rescore")
-    log, before = merge_all(spark, data_dir, root)
+    root = root or new_run_dir(spark, "rescore")
+    progress = Progress(spark, root)
+    log, _ = merge_all(spark, data_dir, root)
+    before = progress.of("predictions")
+    before = last_original_row(log) if before is None else before
     merged = log.read()
     model = models.load_saved_model(spark, data_dir)
     changed = changed_customers(merged, before)
@@ -294,6 +342,7 @@ def rescore_changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = KeyedTable(spark, f"{root}/predictions", PREDICTIONS_SCHEMA, [COLS.key],
                              compact_after=COMPACT_AFTER)
     written = predictions.upsert(scored)
+    progress.move("predictions", largest_index(log))
     return predictions.read_batch(written)
 
 

@@ -58,3 +58,13 @@ def test_gaps_do_not_depend_on_the_session_zone(spark, tiny_dir):
         assert rows_of_spark(features.purchase_gaps(spark, tiny_dir)) == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_refresh_and_rescore_after_a_stop_behind_the_merge(spark, tiny_dir, scratch):
+    want = rows_of_spark(drops.refresh_customer_features(spark, tiny_dir))
+    scores = rows_of_spark(drops.rescore_changed_customers(spark, tiny_dir))
+    drops.merge_drops_into_purchase_log(spark, tiny_dir, scratch)
+    assert rows_of_spark(drops.refresh_customer_features(spark, tiny_dir, scratch)) == want
+    assert rows_of_spark(drops.rescore_changed_customers(spark, tiny_dir, scratch)) == scores
+    assert rows_of_spark(drops.refresh_customer_features(spark, tiny_dir, scratch)) == want
+    assert drops.rescore_changed_customers(spark, tiny_dir, scratch).count() == 0
