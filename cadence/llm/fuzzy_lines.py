@@ -61,12 +61,11 @@ def band_keys(hashes: str, bands_log2: int = 3, rows: int = 3) -> Column:
     a chance of their similarity to the power of ``rows``.
     """
     column = F.col(hashes)
-    round_trip = F.concat(column, column)
 
     def key(value: Column, at: Column) -> Column:
         part = F.shiftright(value, 64 - bands_log2)
         before = F.shiftright(F.get(column, at - 1), 64 - bands_log2)
-        following = [F.get(round_trip, at + i) for i in range(1, rows)]
+        following = [F.get(column, F.pmod(at + i, F.size(column))) for i in range(1, rows)]
         return F.when((at == 0) | (part != before), F.xxhash64(value, *following))
 
     return F.filter(F.transform(column, key), lambda value: value.isNotNull())
