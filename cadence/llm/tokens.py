@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from cadence.llm.byte_pairs import share_ranks, shared_encoder
+from cadence.session import work_dir
 
 
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -76,10 +77,12 @@ def length_histogram(counted: DataFrame, lengths_per_block: int = 1024) -> DataF
     Documents are counted by length before the shuffle.  Sums over longer lengths
     add up blocks of lengths first, so no task sorts the whole histogram.
     """
+    work_dir(counted.sparkSession)
+    # Kept on shared storage, so that texts are encoded once for both uses below.
     lengths = counted.groupBy(F.col("n_tokens").alias("context")).agg(
         F.count("*").alias("documents")).select(
         "context", "documents", (F.col("context") * F.col("documents")).alias("tokens"),
-        F.floor(F.col("context") / lengths_per_block).alias("block"))
+        F.floor(F.col("context") / lengths_per_block).alias("block")).checkpoint()
     blocks = lengths.groupBy("block").agg(
         F.sum("documents").alias("docs"), F.sum("tokens").alias("words"))
     longer = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
