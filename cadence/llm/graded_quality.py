@@ -152,9 +152,11 @@ def _scorer(model: OrdinalModel, least_grade: int):
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = WordScores(model.weights)
         for texts in parts:
-            split = [split_words(text) for text in texts]
-            sizes = np.array([len(words) for words in split])
-            sums = np.array([sum(map(known.__getitem__, words)) for words in split], float)
+            sizes, sums = np.zeros(len(texts), int), np.zeros(len(texts))
+            # One text at a time: the words of a whole batch can fill a worker's memory.
+            for i, text in enumerate(texts):
+                words = split_words(text)
+                sizes[i], sums[i] = len(words), sum(map(known.__getitem__, words))
             means = sums / np.maximum(sizes, 1)
             tails = np.hstack([np.ones((len(means), 1)), model.tails(means),
                                np.zeros((len(means), 1))])
