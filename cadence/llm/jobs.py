@@ -77,9 +77,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    encoded = tokens.encode_documents(docs, rank_file()).select("doc_id", "ids")
-    decoded = tokens.decode_documents(encoded, rank_file())
-    return decoded.select(
+    return tokens.encode_and_decode(docs, rank_file()).select(
         "doc_id", tokens.token_count().alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

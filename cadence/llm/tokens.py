@@ -43,6 +43,26 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
+def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """``docs`` with the ``ids`` of each whole text and the ``decoded`` bytes they stand for.
+
+    The columns are those of :func:`encode_documents` and :func:`decode_documents`.
+    Both are made in one Python worker a task, where the two functions in a row
+    need two, each with its own copy of the merge ranks.
+    """
+    name = share_ranks(docs.sparkSession, ranks_path)
+
+    @pandas_udf("ids binary, decoded binary")
+    def convert(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in parts:
+            encoder = shared_encoder(name)
+            ids = [encoder.encode(text or "") for text in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": map(encoder.decode, ids)}, dtype=object)
+
+    both = convert("text")
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
+
+
 def token_count(packed: str = "ids") -> Column:
     return (F.octet_length(packed) / 4).cast("long")
 

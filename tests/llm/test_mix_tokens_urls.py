@@ -36,6 +36,7 @@ def test_documents_round_trip(spark):
     encoded = tokens.encode_documents(docs, jobs.rank_file())
     decoded = tokens.decode_documents(encoded, jobs.rank_file()).collect()
     assert [bytes(row.decoded).decode() for row in decoded] == ["Héllo wörld", "", ""]
+    assert tokens.encode_and_decode(docs, jobs.rank_file()).collect() == decoded
 
 
 def test_length_histogram_answers_every_limit(spark):
