@@ -33,8 +33,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as token ids, with the text that the ids decode to."""
-    encoded = tokens.encode_documents(docs, jobs.rank_file())
-    return tokens.decode_documents(encoded.select("doc_id", "source", "ids"), jobs.rank_file()).select(
+    return tokens.encode_and_decode(docs.select("doc_id", "source", "text"), jobs.rank_file()).select(
         "doc_id", "source", tokens.token_count().alias("n_tokens"), "ids",
         F.decode("decoded", "UTF-8").alias("text"))
 
