@@ -32,11 +32,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_batch_paths(spark: SparkSession, root: str) -> dict[int, str]:
+def committed_batch_paths(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> dict[int, str]:
     """Batch number -> folder, for the batches of ``root`` that finished writing.
 
     A folder is ``batch=<n>`` or ``batch=<n>-<attempt>``; when a batch was
     written by more than one attempt, the first committed one (by name) counts.
+    ``marker`` is the file in a batch that shows it is complete.
     """
     fs, p = _fs(spark, root)
     if not fs.exists(p):
@@ -46,7 +47,7 @@ def committed_batch_paths(spark: SparkSession, root: str) -> dict[int, str]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("batch="):
             n = int(name.split("=", 1)[1].split("-", 1)[0])
-            if n not in out and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            if n not in out and fs.exists(status.getPath().suffix(f"/{marker}")):
                 out[n] = f"{root.rstrip('/')}/{name}"
     return out
 

@@ -10,7 +10,7 @@ brings to the driver; the size is checked before anything is collected.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators import network
 from cadence.settings import SequenceSettings
+from cadence.sources.keyed import committed_batch_paths, new_attempt_path
 from cadence.sources.tables import MODEL_SETTINGS_SCHEMA, MODEL_WEIGHTS_SCHEMA, read_table
 
 @dataclass
@@ -85,35 +86,51 @@ def _model_from(settings_row, weights: DataFrame) -> SequenceModel:
     )
 
 
-def model_versions(spark: SparkSession, data_dir: str) -> list[int]:
-    """Saved versions, ascending (one settings row each)."""
+def published_models(spark: SparkSession, store: str | None) -> dict[int, str]:
+    """Version -> artifact folder of the models published in ``store``."""
+    return committed_batch_paths(spark, store, "settings/_SUCCESS") if store else {}
+
+
+def model_versions(spark: SparkSession, data_dir: str, store: str | None = None) -> list[int]:
+    """Versions in the model tables of ``data_dir`` and those published in ``store``, ascending."""
     rows = read_table(spark, data_dir, "model_settings").select("version").distinct().collect()
-    return sorted(r.version for r in rows)
+    return sorted({r.version for r in rows} | set(published_models(spark, store)))
 
 
-def load_saved_model(spark: SparkSession, data_dir: str, version: int | None = None) -> SequenceModel:
-    """A version of the model store in ``data_dir`` (the latest by default)."""
-    settings = read_table(spark, data_dir, "model_settings")
+def load_saved_model(spark: SparkSession, data_dir: str, version: int | None = None,
+                     store: str | None = None) -> SequenceModel:
+    """A version (the latest by default) from the model tables of ``data_dir`` or from ``store``."""
     if version is None:
-        row = settings.orderBy(F.desc("version")).limit(1).collect()
-    else:
-        row = settings.filter(F.col("version") == version).limit(1).collect()
+        version = max(model_versions(spark, data_dir, store), default=None)
+    published = published_models(spark, store)
+    if version in published:
+        return load_model(spark, published[version])
+    row = read_table(spark, data_dir, "model_settings").filter(F.col("version") == version).limit(1).collect()
     if not row:
         raise ValueError(f"no saved model version {version!r}")
-    weights = read_table(spark, data_dir, "model_weights").filter(
-        F.col("version") == row[0].version
-    )
+    weights = read_table(spark, data_dir, "model_weights").filter(F.col("version") == version)
     return _model_from(row[0], weights)
 
 
+def publish_model(spark: SparkSession, model: SequenceModel, data_dir: str,
+                  store: str) -> tuple[SequenceModel, str]:
+    """Save ``model`` in ``store`` as the version after all others; returns it and its folder.
+
+    Versions that are already there never change.
+    """
+    latest = max(model_versions(spark, data_dir, store), default=0)
+    model = replace(model, version=latest + 1)
+    return model, save_model(spark, model, new_attempt_path(store, model.version))
+
+
 def save_model(spark: SparkSession, model: SequenceModel, path: str) -> str:
-    """Write ``model`` as one artifact folder: ``settings`` and ``weights`` tables."""
-    spark.createDataFrame([model.settings_row()], MODEL_SETTINGS_SCHEMA).coalesce(1).write.parquet(
-        f"{path}/settings"
-    )
+    """Write ``model`` as one artifact folder: ``weights``, then ``settings``, which completes it."""
     spark.createDataFrame(model.weight_rows(), MODEL_WEIGHTS_SCHEMA).coalesce(1).write.parquet(
         f"{path}/weights"
     )
+    spark.createDataFrame([model.settings_row()], MODEL_SETTINGS_SCHEMA).coalesce(1).write.parquet(
+        f"{path}/settings"
+    )
     return path
 
 

@@ -11,8 +11,10 @@ import pytest
 from cadence.operators import network
 from cadence.operators.training import FitState, next_rate
 from cadence.plans import training as jobs
+from cadence.plans.models import evaluate_saved_model, score_customers
 from cadence.operators.metrics import macro_f1_summary
 from cadence.settings import ModelSettings
+from cadence.sources import models
 
 
 def test_plateau_schedule_and_kept_epochs():
@@ -89,3 +91,33 @@ def test_several_averages_per_epoch(spark, tiny_dir, scratch):
     history = sorted(run.fit.history().collect())
     assert [r.epoch for r in history] == [1, 2] and history[0].kept
     assert run.state.step > 0 and run.artifact is not None
+
+
+def test_rounds_do_not_shuffle_training_rows(spark, tiny_dir, scratch):
+    settings = ModelSettings(units=4, epochs=1, rows_per_shard=120)
+    fit = jobs.train_workflow(spark, tiny_dir, f"{scratch}/p", settings).fit
+    rows = fit.training_rows().persist()
+    rows.count()
+    one_round = rows.where("order != 0").groupBy("shard").applyInPandas(lambda pdf: pdf, rows.schema)
+    plan = one_round._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("InMemoryRelation")[0]
+    assert rows.groupBy("shard").count().count() > 1
+    rows.unpersist()
+
+
+def test_published_versions_are_numbered_and_served(spark, tiny_dir, scratch):
+    settings = ModelSettings(units=4, epochs=1)
+    store = f"{scratch}/store"
+    known = models.model_versions(spark, tiny_dir)
+    runs = [jobs.train_workflow(spark, tiny_dir, settings=settings, store=store) for _ in range(2)]
+    assert [run.model.version for run in runs] == [max(known) + 1, max(known) + 2]
+    scored = score_customers(spark, tiny_dir, store).collect()
+    assert {row.version for row in scored} == {max(known) + 2}
+    assert [row.customer_labels for row in scored] == sorted(row.customer_labels for row in scored)
+    older = models.load_saved_model(spark, tiny_dir, max(known) + 1, store)
+    for name in network.TENSORS:
+        assert np.array_equal(older.weights[name], runs[0].model.weights[name])
+    predicted = jobs.predict_test_customers(spark, tiny_dir, runs[0].artifact).collect()
+    direct = jobs.test_predictions(spark, tiny_dir, runs[0].data.test_customers, runs[0].model)
+    assert predicted == direct.orderBy("customer_labels").collect()
+    assert evaluate_saved_model(spark, tiny_dir, store).count() == len(known) + 2
