@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from cadence.llm.byte_pairs import share_ranks, shared_encoder
 from cadence.session import work_dir
@@ -43,24 +45,32 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
-def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
+def encode_and_decode(docs: DataFrame, ranks_path: str, rows_at_once: int = 64) -> DataFrame:
     """``docs`` with the ``ids`` of each whole text and the ``decoded`` bytes they stand for.
 
     The columns are those of :func:`encode_documents` and :func:`decode_documents`.
     Both are made in one Python worker a task, where the two functions in a row
-    need two, each with its own copy of the merge ranks.
+    need two, each with its own copy of the merge ranks.  The worker sends its
+    results on after every ``rows_at_once`` rows, so it never holds those of a
+    whole Arrow batch.
     """
     name = share_ranks(docs.sparkSession, ranks_path)
+    docs = docs.drop("ids", "decoded")
+    schema = StructType([*docs.schema, StructField("ids", BinaryType()),
+                         StructField("decoded", BinaryType())])
 
-    @pandas_udf("ids binary, decoded binary")
-    def convert(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in parts:
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             encoder = shared_encoder(name)
-            ids = [encoder.encode(text or "") for text in texts]
-            yield pd.DataFrame({"ids": ids, "decoded": map(encoder.decode, ids)}, dtype=object)
-
-    both = convert("text")
-    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
+            for start in range(0, batch.num_rows, rows_at_once):
+                part = batch.slice(start, rows_at_once)
+                ids = [encoder.encode(text or "") for text in part["text"].to_pylist()]
+                decoded = [encoder.decode(row) for row in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())],
+                    names=[*part.schema.names, "ids", "decoded"])
+
+    return docs.mapInArrow(convert, schema)
 
 
 def token_count(packed: str = "ids") -> Column:
