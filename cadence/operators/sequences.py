@@ -17,7 +17,7 @@ used:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import anchor_days, elapsed_days, pad_sequence, period_number
@@ -52,12 +52,31 @@ def active_periods(
     )
 
 
+def period_bucket(time: str, period_days: int = 20) -> Column:
+    """The fixed, period-wide time bucket that a time falls in."""
+    return F.floor(anchor_days(time) / F.lit(period_days)).cast("long")
+
+
+def span_periods(spans: str, first: str, period_days: int = 20) -> Column:
+    """Ascending active periods of an array of bucket spans (``lo``, ``hi``), from ``first`` on."""
+    start = F.col(first)
+    periods = F.flatten(
+        F.transform(
+            spans,
+            lambda s: F.array(
+                period_number(elapsed_days(s["lo"], start), period_days),
+                period_number(elapsed_days(s["hi"], start), period_days),
+            ),
+        )
+    )
+    return F.array_sort(F.array_distinct(periods))
+
+
 def period_spans(events: DataFrame, key: str, time: str, period_days: int = 20) -> DataFrame:
     """Earliest and latest time per customer and period-wide time bucket."""
-    bucket = F.floor(anchor_days(time) / F.lit(period_days)).cast("long")
     return (
         events.where(F.col(time).isNotNull())
-        .groupBy(key, bucket.alias("bucket"))
+        .groupBy(key, period_bucket(time, period_days).alias("bucket"))
         .agg(F.min(time).alias("lo"), F.max(time).alias("hi"))
     )
 
@@ -69,18 +88,8 @@ def sequences_from_spans(spans: DataFrame, key: str, period_days: int = 20) -> D
         F.max("hi").alias("last_time"),
         F.collect_list(F.struct("lo", "hi")).alias("_spans"),
     )
-    first = F.col("first_time")
-    periods = F.flatten(
-        F.transform(
-            "_spans",
-            lambda s: F.array(
-                period_number(elapsed_days(s["lo"], first), period_days),
-                period_number(elapsed_days(s["hi"], first), period_days),
-            ),
-        )
-    )
     return (
-        grouped.withColumn("sequence", F.array_sort(F.array_distinct(periods)))
+        grouped.withColumn("sequence", span_periods("_spans", "first_time", period_days))
         .withColumn("n_periods", F.size("sequence"))
         .drop("_spans")
     )

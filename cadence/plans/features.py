@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import elapsed_days
@@ -411,3 +411,44 @@ def retention_by_first_month(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_month", "period", "customers",
         (F.col("customers") / F.col("_cohort")).alias("share"),
     )
+
+
+SCORING_FEATURE_DRIFT_SQL = f"""
+WITH f AS (
+  SELECT 0 AS requests, unnest(features) AS value, generate_subscripts(features, 1) AS step
+  FROM ({PADDED_SEQUENCES_SQL})
+  UNION ALL
+  SELECT 1, unnest(features), generate_subscripts(features, 1) FROM ({SCORE_EVENT_SEQUENCES_SQL})
+),
+n AS (SELECT step, value, count(*) FILTER (WHERE requests = 0) AS a,
+             count(*) FILTER (WHERE requests = 1) AS b FROM f GROUP BY 1, 2),
+t AS (SELECT *, sum(a) OVER (PARTITION BY step) AS all_a, sum(b) OVER (PARTITION BY step) AS all_b FROM n)
+SELECT step::INTEGER AS step, sum(value * a) / any_value(all_a) AS log_mean,
+       sum(value * b) / any_value(all_b) AS request_mean, sum(abs(a / all_a - b / all_b)) / 2 AS drift
+FROM t GROUP BY step
+"""
+
+
+def scoring_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the scoring requests' features have moved from the log's, per position.
+
+    ``drift`` is the total variation distance: 0 for equal distributions, 1 for
+    disjoint ones.  If either table has no customers, its mean and the drift are null.
+    """
+    def counted(features: DataFrame, name: str) -> DataFrame:
+        values = features.select(F.posexplode("features").alias("step", "value"))
+        return values.groupBy("step", "value").agg(F.count("*").alias(name))
+
+    both = counted(padded_sequences(spark, data_dir), "log").join(
+        counted(score_event_sequences(spark, data_dir), "requests"), ["step", "value"], "full")
+    # One row per step and value, so these windows hold a few hundred rows.
+    step = Window.partitionBy("step")
+
+    def share(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)) / F.sum(name).over(step)
+
+    return both.select("step", "value", share("log").alias("log"), share("requests").alias("requests")).groupBy(
+        (F.col("step") + 1).alias("step")).agg(
+        F.sum(F.col("value") * F.col("log")).alias("log_mean"),
+        F.sum(F.col("value") * F.col("requests")).alias("request_mean"),
+        (F.sum(F.abs(F.col("log") - F.col("requests"))) / 2).alias("drift"))

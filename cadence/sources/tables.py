@@ -16,6 +16,11 @@ PURCHASES_SCHEMA = T.StructType([
     T.StructField("store_code", T.StringType()),
 ])
 
+PURCHASE_AMOUNTS_SCHEMA = T.StructType([
+    T.StructField("row_index", T.LongType()),
+    T.StructField("amount_cents", T.LongType()),
+])
+
 PURCHASE_TEXT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
@@ -54,6 +59,7 @@ MODEL_SETTINGS_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "purchases": PURCHASES_SCHEMA,
+    "purchase_amounts": PURCHASE_AMOUNTS_SCHEMA,
     "purchase_text": PURCHASE_TEXT_SCHEMA,
     "score_events": SCORE_EVENTS_SCHEMA,
     "model_weights": MODEL_WEIGHTS_SCHEMA,

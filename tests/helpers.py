@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("purchases", "purchase_text", "score_events", "model_weights", "model_settings",
+TABLES = ("purchases", "purchase_amounts", "purchase_text", "score_events", "model_weights", "model_settings",
           "orders", "events")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadence.plans import features, purchase_log
+from cadence.plans import features, purchase_log, values
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -38,6 +38,9 @@ CASES = [
     (features.macro_f1_majority_rule, features.MACRO_F1_MAJORITY_RULE_SQL),
     (features.purchase_gaps, features.PURCHASE_GAPS_SQL),
     (features.retention_by_first_month, features.RETENTION_BY_FIRST_MONTH_SQL),
+    (features.scoring_feature_drift, features.SCORING_FEATURE_DRIFT_SQL),
+    (values.cohort_lifetime_value, values.COHORT_LIFETIME_VALUE_SQL),
+    (values.customer_value_snapshots, values.CUSTOMER_VALUE_SNAPSHOTS_SQL),
 ]
 
 
