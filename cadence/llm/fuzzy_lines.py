@@ -15,15 +15,9 @@ from cadence.session import new_run_dir
 MOST_BROADCAST_ROWS = 4_000_000
 
 
-def line_shingles(line: str, size: int = 12, long_word: int = 16) -> Column:
-    """Character shingles of a line.
-
-    One of ``size`` characters starts at every word and runs over the next ones.
-    Where more than ``long_word`` characters of a word are left, as in scripts
-    without spaces, the next shingle starts one character later.
-    """
-    each = rf"(?=([^ ].{{0,{size - 1}}}))(?:[^ ]{{1,{long_word}}}+(?= |$)|[^ ])"
-    return F.regexp_extract_all(line, F.lit(each), 1)
+def line_shingles(line: str, size: int = 12) -> Column:
+    """The ``size`` characters from each character of a line on, up to its last one."""
+    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{size}}}))."), 1)
 
 
 def shingle_hashes(line: str) -> Column:

@@ -120,14 +120,14 @@ def test_dropping_exact_copies_keeps_one_of_repeated_rows(spark):
     assert sorted(row.text for row in kept.collect()) == ["a b", "c", "d"]
 
 
-def plain_shingles(line):
-    found = set()
-    for word in re.finditer(r"[^ ]+", line):
-        starts = [word.start()]
-        if len(word[0]) > 16:
-            starts = [*range(word.start(), word.end() - 15)]
-        found |= {line[i:i + 12] for i in starts}
-    return found
+def plain_shingles(line, size=12):
+    return {line[i:i + size] for i in range(len(line) - size + 1)}
+
+
+def test_urls_with_other_last_digits_stay(spark):
+    text = "\n".join(f"https://example.org/items/5093{digit * 4}" for digit in "1234")
+    docs = spark.createDataFrame([(1, text, "a", "b")], SCHEMA)
+    assert fuzzy_lines.near_equal_lines(docs).first().dropped_lines == []
 
 
 def test_near_equal_lines_match_brute_force(spark):
