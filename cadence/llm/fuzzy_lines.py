@@ -15,7 +15,7 @@ from cadence.session import new_run_dir
 MOST_BROADCAST_ROWS = 4_000_000
 
 
-def line_shingles(line: str, size: int = 12) -> Column:
+def line_shingles(line: str, size: int = 5) -> Column:
     """The ``size`` characters from each character of a line on, up to its last one."""
     return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{size}}}))."), 1)
 
@@ -39,14 +39,16 @@ def bitmap(shingles: str, words: int = 4) -> Column:
 def may_be_similar(a: str, b: str, least: float, words: int = 4) -> Column:
     """False only for sets that can't reach a Jaccard similarity of ``least``.
 
-    Two sets differ in at least as many hashes as their bitmaps differ in bits.
+    Two sets differ in at least as many hashes as their bitmaps differ in bits,
+    and they share no more than the smaller one has.
     """
     apart = sum(F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i]))
                 for i in range(words))
-    return apart <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (1 - least) / (1 + least)
+    smaller, larger = F.least(f"{a}.size", f"{b}.size"), F.greatest(f"{a}.size", f"{b}.size")
+    return (smaller >= least * larger - 1e-6) & (apart <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (1 - least) / (1 + least))
 
 
-def band_keys(hashes: str, bands_log2: int = 3, rows: int = 3) -> Column:
+def band_keys(hashes: str, bands_log2: int = 4, rows: int = 5) -> Column:
     """Keys that lines with much the same sorted shingle ``hashes`` are likely to share.
 
     The range of hashes has ``2**bands_log2`` equal parts.  In each that has
@@ -76,13 +78,17 @@ def split_lines(docs: DataFrame, fewest_chars: int) -> DataFrame:
         F.char_length(F.trim("line")) >= fewest_chars, F.xxhash64("line")))
 
 
-def similar_pairs(pairs: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose ``shingles`` have a Jaccard similarity of ``least``."""
-    left = shingles.select(F.col("line_id").alias("a"), F.col("shingles").alias("of_a"))
-    right = shingles.select(F.col("line_id").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    together = F.size("of_a") + F.size("of_b") - common
-    return pairs.join(left, "a").join(right, "b").where(common >= least * together).select("a", "b")
+def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Those of ``pairs`` whose lines have a Jaccard similarity of ``least``.
+
+    ``pairs`` has ``a``, ``b`` and ``sizes``, the sum of their numbers of shingles.
+    Lines are joined as text, an eighth of the size of their hashes.
+    """
+    left = texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
+    right = texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"))
+    common = F.size(F.array_intersect(shingle_hashes("line_a"), shingle_hashes("line_b")))
+    similar = common * (1 + least) >= F.col("sizes") * least - 1e-6
+    return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
 
 def near_equal_lines(docs: DataFrame, least: float = 0.8, fewest_chars: int = 30) -> DataFrame:
@@ -132,19 +138,24 @@ def near_equal_lines(docs: DataFrame, least: float = 0.8, fewest_chars: int = 30
     if wanted.count() <= MOST_BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     texts = split_lines(docs, fewest_chars).select("line_id", "line").join(wanted, "line_id", "left_semi")
-    texts = texts.dropDuplicates(["line_id"])
-    shingles = stored("shingles", texts.select("line_id", shingle_hashes("line").alias("shingles")))
+    texts = stored("texts", texts.dropDuplicates(["line_id"]))
+    outlines = stored("outlines", texts.select(
+        "line_id", F.sort_array(shingle_hashes("line")).alias("hashes")).select(
+        "line_id", bitmap("hashes").alias("bits"), F.size("hashes").alias("size"),
+        band_keys("hashes").alias("keys")))
 
+    sizes = (F.col("l.size") + F.col("r.size")).alias("sizes")
+    outline = F.struct("bits", "size")
     heads = members.where("line_id != head").select(
         F.col("line_id").alias("a"), F.col("head").alias("b")).distinct()
-    links = stored("head-links", similar_pairs(heads, shingles, least))
+    heads = heads.join(outlines.select(F.col("line_id").alias("a"), outline.alias("l")), "a").join(
+        outlines.select(F.col("line_id").alias("b"), outline.alias("r")), "b").where(
+        may_be_similar("l", "r", least)).select("a", "b", sizes)
+    links = stored("head-links", similar_pairs(heads, texts, least))
     roots = stored("head-roots", connected(links))
     rooted = members.join(roots.withColumnRenamed("key", "line_id"), "line_id", "left").select(
         "key", "line_id", F.coalesce("root", "line_id").alias("root"))
     open_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    outlines = stored("outlines", shingles.select(
-        "line_id", bitmap("shingles").alias("bits"), F.size("shingles").alias("size"),
-        F.sort_array("shingles").alias("hashes")).withColumn("keys", band_keys("hashes")).drop("hashes"))
     rooted = stored("open", rooted.join(open_keys.where("low != high").select("key"), "key").join(
         outlines, "line_id"))
     left, right = rooted.alias("l"), rooted.alias("r")
@@ -152,8 +163,8 @@ def near_equal_lines(docs: DataFrame, least: float = 0.8, fewest_chars: int = 30
                        & (F.col("l.root") < F.col("r.root")) & may_be_similar("l", "r", least)
                        # Lines that share several keys meet at the least of them.
                        & (F.array_min(F.array_intersect("l.keys", "r.keys")) == F.col("l.key")))
-    others = others.select(F.col("l.line_id").alias("a"), F.col("r.line_id").alias("b")).distinct()
-    rest = stored("other-links", similar_pairs(others, shingles, least))
+    others = others.select(F.col("l.line_id").alias("a"), F.col("r.line_id").alias("b"), sizes).distinct()
+    rest = stored("other-links", similar_pairs(others, texts, least))
     if not rest.isEmpty():
         roots = stored("roots", connected(links.unionByName(rest)))
 

@@ -120,7 +120,7 @@ def test_dropping_exact_copies_keeps_one_of_repeated_rows(spark):
     assert sorted(row.text for row in kept.collect()) == ["a b", "c", "d"]
 
 
-def plain_shingles(line, size=12):
+def plain_shingles(line, size=5):
     return {line[i:i + size] for i in range(len(line) - size + 1)}
 
 
@@ -130,6 +130,12 @@ def test_urls_with_other_last_digits_stay(spark):
     assert fuzzy_lines.near_equal_lines(docs).first().dropped_lines == []
 
 
+def test_lines_with_one_other_letter_are_linked(spark):
+    line = "the old mill by the river has been shut since the last of its boats left"
+    docs = spark.createDataFrame([(1, f"{line}\n{line.replace('shut', 'shot')}", "a", "b")], SCHEMA)
+    assert fuzzy_lines.near_equal_lines(docs).first().dropped_lines == [1]
+
+
 def test_near_equal_lines_match_brute_force(spark):
     rng = random.Random(8)
     base = [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(30)) for _ in range(20)]
