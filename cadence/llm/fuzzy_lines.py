@@ -45,7 +45,8 @@ def may_be_similar(a: str, b: str, least: float, words: int = 4) -> Column:
     apart = sum(F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i]))
                 for i in range(words))
     smaller, larger = F.least(f"{a}.size", f"{b}.size"), F.greatest(f"{a}.size", f"{b}.size")
-    return (smaller >= least * larger - 1e-6) & (apart <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (1 - least) / (1 + least))
+    return (smaller >= least * larger - 1e-6) & (
+        apart * (1 + least) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (1 - least) + 1e-6)
 
 
 def band_keys(hashes: str, bands_log2: int = 4, rows: int = 5) -> Column:

@@ -136,6 +136,13 @@ def test_lines_with_one_other_letter_are_linked(spark):
     assert fuzzy_lines.near_equal_lines(docs).first().dropped_lines == [1]
 
 
+def test_bitmaps_let_pairs_of_exactly_the_least_similarity_pass(spark):
+    sets = spark.sql("""select named_struct('bits', array(1L, 0L, 0L, 0L), 'size', 9) as a,
+                        named_struct('bits', array(2L, 0L, 0L, 0L), 'size', 9) as b""")
+    assert sets.select(fuzzy_lines.may_be_similar("a", "b", 0.8)).first()[0]
+    assert not sets.select(fuzzy_lines.may_be_similar("a", "b", 0.81)).first()[0]
+
+
 def test_near_equal_lines_match_brute_force(spark):
     rng = random.Random(8)
     base = [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(30)) for _ in range(20)]
