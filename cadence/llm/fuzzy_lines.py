@@ -68,15 +68,13 @@ def band_keys(hashes: str, bands_log2: int = 4, rows: int = 5) -> Column:
     return F.filter(F.transform(column, key), lambda value: value.isNotNull())
 
 
-def split_lines(docs: DataFrame, fewest_chars: int) -> DataFrame:
+def split_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no`` (from 0), ``line`` and ``line_id`` of all lines.
 
-    Lines under ``fewest_chars`` characters have no ``line_id``.  A null text is
-    one line that is null.
+    Blank lines have no ``line_id``.  A null text is one line that is null.
     """
     lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("line_id", F.when(
-        F.char_length(F.trim("line")) >= fewest_chars, F.xxhash64("line")))
+    return lines.withColumn("line_id", F.when(F.trim("line") != "", F.xxhash64("line")))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -101,8 +99,8 @@ def near_equal_lines(docs: DataFrame, least: float = 0.8, fewest_chars: int = 30
     document: ``doc_id``, ``n_lines`` and ``dropped_lines``, the numbers (from 0)
     of the lines that go.
 
-    Lines under ``fewest_chars`` characters repeat by chance and stay.  A null
-    text has no lines.  Rows that share a ``doc_id`` count as one document, null
+    Lines under ``fewest_chars`` characters are linked only if they are equal.
+    Blank lines part paragraphs and stay.  A null text has no lines.  Rows that share a ``doc_id`` count as one document, null
     included.  Only ``doc_id`` and ``text`` are read.
 
     Equal lines meet as one before any join.  Within a band, each line is first
@@ -117,8 +115,8 @@ def near_equal_lines(docs: DataFrame, least: float = 0.8, fewest_chars: int = 30
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    hashes = split_lines(docs, fewest_chars).withColumn("hashes", F.when(
-        F.col("line_id").isNotNull(), F.sort_array(shingle_hashes("line"))))
+    hashes = split_lines(docs).withColumn("hashes", F.when(
+        F.char_length(F.trim("line")) >= fewest_chars, F.sort_array(shingle_hashes("line"))))
     lines = stored("lines", hashes.select(
         "doc_id", "line_no", F.col("line").isNotNull().alias("is_line"), "line_id",
         band_keys("hashes").alias("keys")))
@@ -138,7 +136,7 @@ def near_equal_lines(docs: DataFrame, least: float = 0.8, fewest_chars: int = 30
     wanted = members.select("line_id").distinct().checkpoint()
     if wanted.count() <= MOST_BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    texts = split_lines(docs, fewest_chars).select("line_id", "line").join(wanted, "line_id", "left_semi")
+    texts = split_lines(docs).select("line_id", "line").join(wanted, "line_id", "left_semi")
     texts = stored("texts", texts.dropDuplicates(["line_id"]))
     outlines = stored("outlines", texts.select(
         "line_id", F.sort_array(shingle_hashes("line")).alias("hashes")).select(

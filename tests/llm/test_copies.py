@@ -143,6 +143,13 @@ def test_bitmaps_let_pairs_of_exactly_the_least_similarity_pass(spark):
     assert not sets.select(fuzzy_lines.may_be_similar("a", "b", 0.81)).first()[0]
 
 
+def test_short_lines_are_dropped_only_if_equal(spark):
+    docs = spark.createDataFrame([(1, "Contact us here\n\nContact us hero", "a", "b"),
+                                  (2, "\n \nContact us here", "a", "b")], SCHEMA)
+    found = {row.doc_id: row.dropped_lines for row in fuzzy_lines.near_equal_lines(docs).collect()}
+    assert found == {1: [], 2: [2]}
+
+
 def test_near_equal_lines_match_brute_force(spark):
     rng = random.Random(8)
     base = [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(30)) for _ in range(20)]
@@ -155,10 +162,11 @@ def test_near_equal_lines_match_brute_force(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     found = fuzzy_lines.near_equal_lines(docs)
     result = {row.doc_id: (row.n_lines, row.dropped_lines) for row in found.collect()}
-    places = [(i, k) for i, text in enumerate(texts) for k, line in enumerate(text.split("\n")) if len(line) >= 30]
+    places = [(i, k) for i, text in enumerate(texts) for k, line in enumerate(text.split("\n")) ]
     sets = {place: plain_shingles(texts[place[0]].split("\n")[place[1]]) for place in places}
     label = plain_components(
         places, lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]))
+    assert all(label[i, 3] == (0, 3) for i in range(len(texts)))
     for i in range(len(texts)):
         assert result[i] == (5, [k for k in range(5) if label.get((i, k), (i, k)) != (i, k)])
     assert result[len(texts)] == (0, []) and result[len(texts) + 1] == (1, [])
