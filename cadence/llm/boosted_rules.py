@@ -56,6 +56,17 @@ def repeated_window_words(words: Sequence[bytes], width_log2: int = 3) -> int:
     return int((np.cumsum(covered) > 0).sum())
 
 
+def distinct_share(words: Sequence[bytes], block: int = 500) -> float:
+    """Mean share of distinct words over blocks of ``block`` words, so that long and short texts compare.
+
+    The last block ends with the text and may overlap the one before.
+    """
+    last = max(len(words) - block, 0)
+    starts = [min(start, last) for start in range(0, len(words), block)]
+    parts = [words[start:start + block] for start in starts]
+    return sum(len(set(part)) / len(part) for part in parts) / max(len(parts), 1)
+
+
 def statistics(text: str | None) -> tuple[float, ...]:
     """The ``COUNTS`` and ``FEATURES`` of a whole text; a null text counts as empty."""
     text = text or ""
@@ -75,7 +86,7 @@ def statistics(text: str | None) -> tuple[float, ...]:
         size, word_chars, symbols, dup_lines, repeats,
         min(size, 1000), word_chars / each, symbols / each, dup_lines / max(len(lines), 1),
         repeats / each, upper / max(len(data), 1), punctuation / each,
-        len(set(words[:500])) / max(min(size, 500), 1), doubled / each,
+        distinct_share(words), doubled / each,
     )
 
 

@@ -52,6 +52,17 @@ def test_statistics_by_hand():
     assert boosted_rules.statistics(None)[:5] == (0, 0, 0, 0, 0)
 
 
+def test_distinct_words_cover_the_whole_text():
+    opening = [b"%d" % i for i in range(500)]
+    assert boosted_rules.distinct_share(opening) == 1
+    assert boosted_rules.distinct_share(opening + [b"a", b"b"] * 750) == pytest.approx((1 + 3 * 2 / 500) / 4)
+    assert boosted_rules.distinct_share(opening + [b"a"]) == 1
+    assert boosted_rules.distinct_share([]) == 0
+    text = b" ".join(opening + [b"a", b"b"] * 750).decode()
+    names = [*boosted_rules.COUNTS, *boosted_rules.FEATURES]
+    assert boosted_rules.statistics(text)[names.index("distinct_words")] < 0.3
+
+
 def test_trees_keep_the_order_of_constrained_features():
     rng = np.random.default_rng(1)
     rows = rng.normal(size=(600, 2))
