@@ -47,37 +47,27 @@ def matching_rule(rules: Sequence[Rule], host: str = "host", path: str = "path")
     return reduce(choose, longest_last, nothing)
 
 
-def path_templates(pages: DataFrame, folder: str, fewest: int = 5,
-                   least_share: float = 0.01) -> DataFrame:
+def path_templates(pages: DataFrame, folder: str, fewest: int = 5) -> DataFrame:
     """``pages`` (with ``host`` and ``path``) and the ``template`` of each path.
 
-    A segment stays as it is if at least ``fewest`` pages and ``least_share`` of
-    its host's pages have it at its place in the path; others, such as numbers
-    and titles, become ``*``.  Neighbouring wildcards become one.  So a host has
-    at most ``1 / least_share`` fixed segments at any place.
+    A segment stays as it is if at least ``fewest`` pages of its host have it at
+    its place in the path; others, such as numbers and titles, become ``*``.
+    Neighbouring wildcards become one.
     """
     segments = F.filter(F.split("path", "/"), lambda part: part != "")
-    split = pages.withColumn("_segments", F.transform(
-        segments, lambda part, at: F.concat_ws("/", at, part)))
-    places = split.select("host", F.explode("_segments").alias("segment"))
-    counts = places.groupBy("host", "segment").agg(F.count("*").alias("pages"))
-    totals = split.groupBy("host").agg(F.count("*").alias("all_pages"))
-    fixed = counts.where(F.col("pages") >= fewest).join(totals, "host").where(
-        F.col("pages") >= least_share * F.col("all_pages"))
-    fixed.groupBy(F.col("host").alias("_host")).agg(
-        F.collect_list("segment").alias("_fixed")).write.parquet(f"{folder}/fixed")
-    known = pages.sparkSession.read.parquet(f"{folder}/fixed")
-    joined = split.join(known, split["host"] == known["_host"], "left")
-    kept = F.coalesce("_fixed", F.array().cast("array<string>"))
-    general = F.transform("_segments", lambda part: F.when(
-        F.array_contains(kept, part), F.regexp_extract(part, r"(?s)^\d+/(.*)$", 1)).otherwise("*"))
-    single = F.filter(
-        F.transform(F.arrays_zip(general.alias("now"), F.concat(F.array(F.lit("")), general).alias("last")),
-                    lambda pair: F.when((pair["now"] == "*") & (pair["last"] == "*"), None)
-                    .otherwise(pair["now"])),
-        lambda part: part.isNotNull())
-    return joined.select(*[joined[name] for name in pages.columns],
-                         F.concat_ws("/", single).alias("template"))
+    places = pages.withColumn("_row", F.monotonically_increasing_id()).select(
+        "*", F.posexplode_outer(segments).alias("_at", "_segment"))
+    places.where("_at is not null").groupBy("host", "_at", "_segment").agg(
+        F.count("*").alias("pages")).where(F.col("pages") >= fewest).select(
+        "host", "_at", "_segment", F.lit(True).alias("_fixed")).write.parquet(f"{folder}/fixed")
+    fixed = pages.sparkSession.read.parquet(f"{folder}/fixed")
+    general = places.join(fixed, ["host", "_at", "_segment"], "left").withColumn(
+        "_part", F.when(F.col("_fixed"), F.col("_segment")).when(F.col("_at").isNotNull(), "*"))
+    parts = general.groupBy("_row", *pages.columns).agg(
+        F.sort_array(F.collect_list(F.struct("_at", "_part"))).getField("_part").alias("_parts"))
+    single = F.filter("_parts", lambda part, at: (part != "*") | (at == 0) | (
+        F.get("_parts", at - 1) != "*"))
+    return parts.select(*pages.columns, F.concat_ws("/", single).alias("template"))
 
 
 def template_purity(templated: DataFrame, weight: float = 10.0, apart: float = 2.0) -> DataFrame:

@@ -124,5 +124,15 @@ def test_bad_branches_of_a_host_are_blocked(spark):
         ("ads/*", "block"), ("news/*", "allow"), ("blog/*", "allow")}
 
 
+def test_small_bad_sections_of_a_large_host_are_blocked(spark):
+    rows = [(f"http://h.test/s{section}/{section}-{i}", int(section == 7))
+            for section in range(120) for i in range(20)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, bad int")
+    judged = url_templates.judge_urls(pages, [], pages["bad"])
+    assert judged.count() == len(rows)
+    blocked = judged.where("verdict = 'block'").collect()
+    assert len(blocked) == 20 and {row.template for row in blocked} == {"s7/*"}
+
+
 def test_rank_file_is_a_setting():
     assert jobs.rank_file().startswith(os.environ["TOKENIZER_DIR"])
