@@ -81,6 +81,22 @@ def holdout(
     ).drop("_rank", "_all")
 
 
+def numbered_draws(sizes: DataFrame, label: str, largest: int) -> DataFrame:
+    """Each class of ``sizes`` (``label``, ``_size``) once for every row it lacks to ``largest``.
+
+    ``_id`` numbers the draws of a class from 0, in two steps: no single array
+    grows with the class, and each block of draws can be another task's work.
+    """
+    missing = largest - F.col("_size")
+    starts = F.explode(F.sequence(F.lit(0), missing - 1, F.lit(DRAWS_PER_STEP)))
+    numbers = F.explode(F.sequence(
+        F.col("_start"), F.least(F.col("_start") + DRAWS_PER_STEP, missing) - 1))
+    # Adaptive execution would put the few small rows back into one task without a fixed number.
+    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = sizes.withColumn("_start", starts).repartition(tasks, label, "_start")
+    return blocks.withColumn("_id", numbers).drop("_start")
+
+
 def oversample(
     spark: SparkSession, customers: DataFrame, key: str, label: str, seed: int = 43,
     count_col: str = "repeat_count",
@@ -99,16 +115,8 @@ def oversample(
     m = max(counts.values())
     ranked = exact_rank(customers.select(key, label), [label], [key], seed, sum(counts.values()), "_rank")
     smaller = {k: c for k, c in counts.items() if c < m}
-    # Draws are numbered in two steps, so no single array grows with the class.
-    missing = m - F.col("_size")
-    starts = F.explode(F.sequence(F.lit(0), missing - 1, F.lit(DRAWS_PER_STEP)))
-    numbers = F.explode(F.sequence(
-        F.col("_start"), F.least(F.col("_start") + DRAWS_PER_STEP, missing) - 1))
-    draws = (
-        _per_class(customers, label, smaller, "_size")
-        .withColumn("_start", starts).withColumn("_id", numbers)
-        .select(label, (F.pmod(seeded_hash(seed, label, "_id"), F.col("_size")) + 1).alias("_rank"))
-    )
+    draws = numbered_draws(_per_class(customers, label, smaller, "_size"), label, m).select(
+        label, (F.pmod(seeded_hash(seed, label, "_id"), F.col("_size")) + 1).alias("_rank"))
     hits = draws.groupBy(label, "_rank").agg(F.count(F.lit(1)).alias("_hits"))
     return ranked.join(hits, [label, "_rank"], "left").select(
         key, label, (F.lit(1) + F.coalesce(F.col("_hits"), F.lit(0))).cast("long").alias(count_col)

@@ -56,6 +56,14 @@ def test_single_minority_customer_takes_every_draw(spark):
         (1, 1, 0), (1, 2, 0), (1, 3, 0), (2, 1, 1), (3, 1, 1), (4, 1, 1)]
 
 
+def test_draws_of_one_class_are_made_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "DRAWS_PER_STEP", 10)
+    sizes = spark.createDataFrame([(0, 1)], "y int, _size long")
+    draws = sampling.numbered_draws(sizes, "y", 206).select("_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row._id for row in draws) == list(range(205))
+    assert len({row.task for row in draws}) > 1
+
+
 def test_holdout_size_and_seed(spark, tiny_dir):
     h = plans.holdout_validation_customers(spark, tiny_dir)
     n = plans.training_customers(spark, tiny_dir).count()
