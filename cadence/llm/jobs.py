@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm import (
+    alignment,
     boosted_rules,
     digest_index,
     fuzzy_lines,
     graded_quality,
     mixing,
     near_copies,
+    sentence_pieces,
     tokens,
     toxicity,
     url_templates,
@@ -32,9 +34,14 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def rank_file() -> str:
-    """The multilingual merge ranks in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    """The multilingual merge ranks."""
+    return tokenizer_file("byte_bpe_multi_50k.tiktoken")
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,3 +109,20 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_equal_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every document that nearly repeat a line kept elsewhere."""
     return fuzzy_lines.near_equal_lines(read(spark, folder, "documents"))
+
+
+def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    encoded = sentence_pieces.encode_and_decode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How byte-level BPE tokens and SentencePiece tokens of every document correspond."""
+    return alignment.align_documents(
+        read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"))
