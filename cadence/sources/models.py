@@ -21,6 +21,10 @@ from cadence.settings import SequenceSettings
 from cadence.sources.keyed import committed_batch_paths, new_attempt_path
 from cadence.sources.tables import MODEL_SETTINGS_SCHEMA, MODEL_WEIGHTS_SCHEMA, read_table
 
+# The session setting that names the model store of jobs that aren't given one.
+STORE_SETTING = "spark.cadence.modelStore"
+
+
 @dataclass
 class SequenceModel:
     """A saved recurrent sequence classifier."""
@@ -86,8 +90,32 @@ def _model_from(settings_row, weights: DataFrame) -> SequenceModel:
     )
 
 
+def store_of(spark: SparkSession, store: str | None) -> str | None:
+    """The folder ``store``, or the one that the session setting ``spark.cadence.modelStore`` names."""
+    return store or spark.conf.get(STORE_SETTING, None)
+
+
+def promote(spark: SparkSession, store: str, version: int) -> None:
+    """Let ``version`` serve: jobs that load a model from ``store`` get it if they name none.
+
+    The choice is a new numbered entry that counts once it is complete, so readers
+    see either the old or the new version.
+    """
+    folder = f"{store}/serving"
+    number = max(committed_batch_paths(spark, folder), default=0) + 1
+    spark.createDataFrame([(version,)], "version int").coalesce(1).write.parquet(
+        new_attempt_path(folder, number))
+
+
+def serving_version(spark: SparkSession, store: str | None) -> int | None:
+    """The version last promoted in ``store``, if any."""
+    choices = committed_batch_paths(spark, f"{store}/serving") if store else {}
+    return spark.read.parquet(choices[max(choices)]).first().version if choices else None
+
+
 def published_models(spark: SparkSession, store: str | None) -> dict[int, str]:
     """Version -> artifact folder of the models published in ``store``."""
+    store = store_of(spark, store)
     return committed_batch_paths(spark, store, "settings/_SUCCESS") if store else {}
 
 
@@ -99,7 +127,12 @@ def model_versions(spark: SparkSession, data_dir: str, store: str | None = None)
 
 def load_saved_model(spark: SparkSession, data_dir: str, version: int | None = None,
                      store: str | None = None) -> SequenceModel:
-    """A version (the latest by default) from the model tables of ``data_dir`` or from ``store``."""
+    """A version from the model tables of ``data_dir`` or from ``store``.
+
+    By default it is the one promoted in ``store``, or else the latest.
+    """
+    if version is None:
+        version = serving_version(spark, store_of(spark, store))
     if version is None:
         version = max(model_versions(spark, data_dir, store), default=None)
     published = published_models(spark, store)

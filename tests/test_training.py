@@ -13,7 +13,7 @@ from cadence.operators.training import FitState, next_rate
 from cadence.plans import training as jobs
 from cadence.plans.models import evaluate_saved_model, score_customers
 from cadence.operators.metrics import macro_f1_summary
-from cadence.settings import ModelSettings
+from cadence.settings import ModelSettings, SequenceSettings
 from cadence.sources import models
 
 
@@ -80,7 +80,7 @@ def test_workflow_beats_majority_class(spark, small_dir):
     counts = jobs.split_table(spark, small_dir).filter("split = 'train'").groupBy(
         "binned_transactions").count().collect()
     majority = max(counts, key=lambda r: (r["count"], -r.binned_transactions)).binned_transactions
-    test = run.data.test_customers.selectExpr("binned_transactions", f"{majority} AS prediction")
+    test = run.customers.test.selectExpr("binned_transactions", f"{majority} AS prediction")
     floor = macro_f1_summary(test, "binned_transactions", "prediction").first().macro_f1
     assert row.macro_f1 > floor
 
@@ -118,6 +118,64 @@ def test_published_versions_are_numbered_and_served(spark, tiny_dir, scratch):
     for name in network.TENSORS:
         assert np.array_equal(older.weights[name], runs[0].model.weights[name])
     predicted = jobs.predict_test_customers(spark, tiny_dir, runs[0].artifact).collect()
-    direct = jobs.test_predictions(spark, tiny_dir, runs[0].data.test_customers, runs[0].model)
+    direct = jobs.test_predictions(spark, tiny_dir, runs[0].customers.test, runs[0].model)
     assert predicted == direct.orderBy("customer_labels").collect()
     assert evaluate_saved_model(spark, tiny_dir, store).count() == len(known) + 2
+
+
+def test_trained_model_keeps_its_own_sequence_settings(spark, tiny_dir, scratch):
+    sequence = SequenceSettings(period_days=10, max_len=20)
+    run = jobs.train_workflow(spark, tiny_dir, f"{scratch}/w", ModelSettings(units=4, epochs=1, sequence=sequence))
+    assert {len(row.features) for row in run.fit.training_rows().collect()} == {20}
+    reloaded = models.load_model(spark, run.artifact)
+    assert reloaded.sequence == sequence
+    before = jobs.test_predictions(spark, tiny_dir, run.customers.test, run.model)
+    after = jobs.predict_test_customers(spark, tiny_dir, run.artifact)
+    assert sorted(before.collect()) == sorted(after.collect())
+
+
+def test_threshold_decides_the_classes_trained_on(spark, tiny_dir):
+    log = jobs.complete_purchases(spark, tiny_dir)
+    low, high = (jobs.plan_customers(log, low_sales) for low_sales in (1.0, 3.0))
+    ones = [plan.train.where("binned_transactions = 1").count() for plan in (low, high)]
+    assert ones[0] > ones[1] > 0
+
+
+def test_chosen_sequence_settings_are_saved_and_served(spark, tiny_dir, scratch):
+    settings, store = ModelSettings(units=8, epochs=2), f"{scratch}/store"
+    rows = jobs.choose_sequence_settings(spark, tiny_dir, settings, store=store).collect()
+    assert sorted((row.period_days, row.max_len) for row in rows) == [(10, 10), (10, 20), (20, 10), (20, 20)]
+    held_out = jobs.plan_customers(jobs.complete_purchases(spark, tiny_dir), 1.0).validation
+    assert {row.customers for row in rows} == {held_out.count()}
+    chosen, = (row for row in rows if row.chosen)
+    assert (chosen.macro_f1, -chosen.max_len, chosen.period_days) == max(
+        (row.macro_f1, -row.max_len, row.period_days) for row in rows)
+    model = models.load_saved_model(spark, tiny_dir, store=store)
+    assert (model.period_days, model.max_len) == (chosen.period_days, chosen.max_len)
+    scored = jobs.predict(jobs.complete_purchases(spark, tiny_dir), held_out, model)
+    again = macro_f1_summary(scored, "binned_transactions", "prediction").first().macro_f1
+    assert again == pytest.approx(chosen.macro_f1)
+
+
+def test_promoted_version_serves_until_the_next_promotion(spark, tiny_dir, scratch):
+    settings, store = ModelSettings(units=4, epochs=1), f"{scratch}/store"
+    known = models.model_versions(spark, tiny_dir)
+    rows = jobs.retrain_and_promote_model(spark, tiny_dir, settings, store).collect()
+    assert sorted(row.version for row in rows) == [*known, max(known) + 1]
+    assert len({row.customers for row in rows}) == 1
+    serving, = (row for row in rows if row.serving)
+    assert (serving.macro_f1, -serving.version) == max((row.macro_f1, -row.version) for row in rows)
+
+    def version_used():
+        return {row.version for row in score_customers(spark, tiny_dir, store).collect()}
+
+    assert version_used() == {serving.version}
+    # A version that is saved but not promoted, as after a stop in between, doesn't serve.
+    models.promote(spark, store, known[0])
+    jobs.train_workflow(spark, tiny_dir, settings=settings, store=store)
+    assert version_used() == {known[0]}
+    spark.conf.set(models.STORE_SETTING, store)
+    try:
+        assert {row.version for row in score_customers(spark, tiny_dir).collect()} == {known[0]}
+    finally:
+        spark.conf.unset(models.STORE_SETTING)
