@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 
 from cadence.functions.columns import is_incomplete
 from cadence.plans.drops import drop_tables
-from cadence.plans.purchase_log import COLS
+from cadence.plans.purchase_log import CLEAN_PURCHASE_LOG_SQL, COLS
 from cadence.session import new_run_dir
 from cadence.sources import drops, models
-from cadence.sources.tables import PURCHASE_TEXT_SCHEMA, PURCHASES_SCHEMA, SCORE_EVENTS_SCHEMA
-from cadence.streaming import jobs
+from cadence.sources.tables import (
+    PURCHASE_AMOUNTS_SCHEMA,
+    PURCHASE_TEXT_SCHEMA,
+    PURCHASES_SCHEMA,
+    SCORE_EVENTS_SCHEMA,
+)
+from cadence.streaming import jobs, values
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
@@ -73,3 +78,20 @@ def streaming_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.predictions.read(latest_per_key=True).select(
         COLS.key, "version", "probability", "prediction"
     ).filter(F.col(COLS.key).isNotNull())
+
+
+CUSTOMER_VALUE_SQL = f"""
+SELECT customer_labels, count(*) AS purchases, count(*) - count(amount_cents) AS unpriced,
+       coalesce(sum(amount_cents), 0)::BIGINT AS value_cents
+FROM ({CLEAN_PURCHASE_LOG_SQL}) LEFT JOIN purchase_amounts USING (row_index)
+GROUP BY customer_labels
+"""
+
+
+def streaming_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every customer has spent, kept current from purchases and amounts as two streams."""
+    root = new_run_dir(spark, "streaming_values")
+    purchases = _stream(spark, data_dir, "purchases", PURCHASES_SCHEMA)
+    amounts = _stream(spark, data_dir, "purchase_amounts", PURCHASE_AMOUNTS_SCHEMA)
+    values.customer_value_stream(spark, purchases, amounts, f"{root}/tables", f"{root}/checkpoint")
+    return values.customer_values(spark, f"{root}/tables")

@@ -32,10 +32,15 @@ COLS = LogColumns()
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                files_per_batch: int = 1) -> DataFrame:
-    """Parquet files landing in ``folder`` (oldest first), under a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+                files_per_batch: int | None = None, bytes_per_batch: str = "16g") -> DataFrame:
+    """Parquet files landing in ``folder`` (oldest first), under a declared schema.
+
+    A micro-batch takes files up to ``bytes_per_batch``, or ``files_per_batch`` if given.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
 
 
 def run(query_stream, checkpoint: str, handler, output_mode: str = "append",
@@ -58,13 +63,14 @@ def run(query_stream, checkpoint: str, handler, output_mode: str = "append",
 
 FILE_LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
+    T.StructField("stream_batch", T.LongType()),
     T.StructField("lines", T.LongType()),
 ])
 
 
 def file_lines_table(spark: SparkSession, root: str) -> KeyedTable:
-    """Delivered lines per landed file (copies included), keyed by file."""
-    return KeyedTable(spark, f"{root}/file_lines", FILE_LINES_SCHEMA, ["file_name"],
+    """Lines of each landed file that each batch of the stream brought, copies included."""
+    return KeyedTable(spark, f"{root}/file_lines", FILE_LINES_SCHEMA, ["file_name", "stream_batch"],
                       compact_after=COMPACT_AFTER)
 
 
@@ -72,14 +78,15 @@ def ingest_drops_stream(spark: SparkSession, lines: DataFrame, root: str, checkp
                         available_now: bool = True) -> StreamingQuery:
     """Ingest landed drop lines as files arrive, into the batch job's tables.
 
-    Each micro-batch holds whole files, so it also records every file's
-    delivered line count; a file offered again replaces its own count.
+    The lines of a file may come in several micro-batches.  Each records how many
+    it brought, under its own number, so one that runs again counts once.
     """
     counts = file_lines_table(spark, root)
 
-    def handle(batch: DataFrame, _):
+    def handle(batch: DataFrame, number: int):
         ingest(spark, batch, root)
-        counts.upsert(batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines")))
+        counts.upsert(batch.groupBy("file_name", F.lit(number).cast("long").alias("stream_batch")).agg(
+            F.count(F.lit(1)).alias("lines")))
 
     return run(lines, checkpoint, handle, available_now=available_now)
 
@@ -102,7 +109,8 @@ def drop_file_summary(spark: SparkSession, root: str, late_days: int = 7) -> Dat
         F.sum((~F.col("ok")).cast("long")).alias("rejected"),
         F.sum(F.coalesce(late, F.lit(False)).cast("long")).alias("late_lines"),
     )
-    delivered = file_lines_table(spark, root).read(latest_per_key=True)
+    delivered = file_lines_table(spark, root).read(latest_per_key=True).groupBy("file_name").agg(
+        F.sum("lines").alias("lines"))
     return per_file.join(delivered, "file_name", "inner").select(
         "file_name", "landing_date", "lines", "distinct_lines", "accepted", "rejected", "late_lines")
 
@@ -232,10 +240,9 @@ def _span_updater(width_days: int):
             parts_lo.append(np.asarray(lo, dtype=np.int64))
             parts_hi.append(np.asarray(hi, dtype=np.int64))
         for pdf in batches:
-            t = pdf["t_us"].to_numpy(dtype=np.int64)
-            parts_b.append(t // bucket_us)
-            parts_lo.append(t)
-            parts_hi.append(t)
+            parts_b.append(pdf["lo"].to_numpy(dtype=np.int64) // bucket_us)
+            parts_lo.append(pdf["lo"].to_numpy(dtype=np.int64))
+            parts_hi.append(pdf["hi"].to_numpy(dtype=np.int64))
         b = np.concatenate(parts_b)
         lo = np.concatenate(parts_lo)
         hi = np.concatenate(parts_hi)
@@ -257,6 +264,17 @@ def _span_updater(width_days: int):
     return update
 
 
+def _spans_of_batches(width_days: int):
+    """Earliest and latest time per customer and time bucket, for rows that are read together."""
+    def spans(batches):
+        for pdf in batches:
+            bucket = pdf["t_us"] // (width_days * DAY_US)
+            yield pdf.groupby([COLS.key, bucket.rename("bucket")])["t_us"].agg(
+                lo="min", hi="max").reset_index()[[COLS.key, "lo", "hi"]]
+
+    return spans
+
+
 def sequences_stream(
     spark: SparkSession, events: DataFrame, root: str, checkpoint: str,
     settings: SequenceSettings = SequenceSettings(), model: SequenceModel | None = None,
@@ -267,14 +285,15 @@ def sequences_stream(
     Each customer's state holds the earliest and latest time per period-wide
     time bucket; a micro-batch updates the state of the customers it touches
     and emits their rebuilt sequences, so an early late row re-anchors and
-    renumbers that customer's periods.  The rows of one customer arrive in
-    Arrow batches and are reduced batch by batch, so a heavy customer never
-    has to fit in memory at once.
+    renumbers that customer's periods.  Times are reduced to spans where they are
+    read, so a heavy customer's state is updated from a few rows, not from all of
+    their purchases.
     """
     rows = events.where(F.col(time).isNotNull() & F.col(key).isNotNull()).select(
         F.col(key).alias(COLS.key), anchor_micros(time).alias("t_us")
     )
-    current = rows.groupBy(COLS.key).applyInPandasWithState(
+    spans = rows.mapInPandas(_spans_of_batches(settings.period_days), f"{COLS.key} long, lo long, hi long")
+    current = spans.groupBy(COLS.key).applyInPandasWithState(
         _span_updater(settings.period_days), SEQUENCES_SCHEMA, SPAN_STATE, "update",
         GroupStateTimeout.NoTimeout,
     )

@@ -48,11 +48,11 @@ def test_clean_targets_and_sequences_survive_restart(spark, tiny_dir, scratch):
         _land(part, landing, f"chunk{i}")
 
     def drain():
-        stream = jobs.file_stream(spark, landing, PURCHASES_SCHEMA)
+        stream = jobs.file_stream(spark, landing, PURCHASES_SCHEMA, files_per_batch=1)
         jobs.clean_stream(spark, stream, f"{scratch}/clean", f"{scratch}/ck_clean")
-        stream = jobs.file_stream(spark, landing, PURCHASES_SCHEMA)
+        stream = jobs.file_stream(spark, landing, PURCHASES_SCHEMA, files_per_batch=1)
         jobs.targets_stream(spark, stream, f"{scratch}/targets", f"{scratch}/ck_targets")
-        stream = jobs.file_stream(spark, landing, PURCHASES_SCHEMA)
+        stream = jobs.file_stream(spark, landing, PURCHASES_SCHEMA, files_per_batch=1)
         complete = stream.filter(~is_incomplete(COLS.content, COLS.volume))
         jobs.sequences_stream(spark, complete, f"{scratch}/seq", f"{scratch}/ck_seq")
 
@@ -84,7 +84,7 @@ def test_late_early_row_renumbers_periods(spark, scratch):
     _land(first, landing, "a")
 
     def drain():
-        jobs.sequences_stream(spark, jobs.file_stream(spark, landing, PURCHASES_SCHEMA),
+        jobs.sequences_stream(spark, jobs.file_stream(spark, landing, PURCHASES_SCHEMA, files_per_batch=1),
                               f"{scratch}/seq", f"{scratch}/ck")
 
     drain()
@@ -104,7 +104,7 @@ def test_scores_follow_events_in_any_order(spark, tiny_dir, scratch):
         _land(shuffled.filter(F.abs("_r") == i).drop("_r"), landing, f"e{i}")
     model = models.load_saved_model(spark, tiny_dir)
     for _ in range(2):
-        jobs.sequences_stream(spark, jobs.file_stream(spark, landing, SCORE_EVENTS_SCHEMA),
+        jobs.sequences_stream(spark, jobs.file_stream(spark, landing, SCORE_EVENTS_SCHEMA, files_per_batch=1),
                               f"{scratch}/t", f"{scratch}/ck", model.sequence, model)
     got = {r.customer_labels: r for r in
            jobs.sequence_tables(spark, f"{scratch}/t", True).predictions.read(True).collect()}
@@ -127,7 +127,7 @@ def test_drop_files_offered_again_add_nothing(spark, tiny_dir, scratch):
         _land(text.filter(F.col("file_name") == name), landing, f"f{i:03d}")
 
     def drain():
-        stream = jobs.file_stream(spark, landing, PURCHASE_TEXT_SCHEMA)
+        stream = jobs.file_stream(spark, landing, PURCHASE_TEXT_SCHEMA, files_per_batch=1)
         jobs.ingest_drops_stream(spark, stream, f"{scratch}/tables", f"{scratch}/ck")
 
     drain()
@@ -142,5 +142,8 @@ def test_drop_files_offered_again_add_nothing(spark, tiny_dir, scratch):
     ) == rows_of_spark(drop_jobs.ingest_purchase_drops(spark, tiny_dir))
     assert rows_of_spark(tables.quarantine.read().select("file_name", "line_no", "reason", "raw_value")
                          ) == rows_of_spark(drop_jobs.quarantined_purchase_lines(spark, tiny_dir))
+    # Lines that are delivered again count as delivered, as in the table of all deliveries.
+    text.unionByName(text.filter(F.col("file_name") == names[0])).write.parquet(
+        f"{scratch}/all/purchase_text.parquet")
     assert rows_of_spark(jobs.drop_file_summary(spark, f"{scratch}/tables")) == rows_of_spark(
-        drop_jobs.drop_file_summary(spark, tiny_dir))
+        drop_jobs.drop_file_summary(spark, f"{scratch}/all"))
