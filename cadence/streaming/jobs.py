@@ -32,7 +32,7 @@ COLS = LogColumns()
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                files_per_batch: int | None = None, bytes_per_batch: str = "16g") -> DataFrame:
+                files_per_batch: int | None = None, bytes_per_batch: int = 16 << 30) -> DataFrame:
     """Parquet files landing in ``folder`` (oldest first), under a declared schema.
 
     A micro-batch takes files up to ``bytes_per_batch``, or ``files_per_batch`` if given.

@@ -23,7 +23,7 @@ def folders(spark, tiny_dir, tmp_path_factory) -> str:
     return root
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture
 def one_file_at_a_time(monkeypatch):
     stream = jobs.file_stream
     monkeypatch.setattr(jobs, "file_stream", lambda *args: stream(*args, files_per_batch=1))
@@ -37,7 +37,7 @@ def one_file_at_a_time(monkeypatch):
     (streams.streaming_period_sequences, features.period_sequences),
     (streams.streaming_score_customers, models.score_customers),
 ])
-def test_part_files_give_the_batch_result(spark, folders, tiny_dir, streamed, at_once):
+def test_part_files_give_the_batch_result(spark, folders, tiny_dir, one_file_at_a_time, streamed, at_once):
     assert rows_of_spark(streamed(spark, folders)) == rows_of_spark(at_once(spark, tiny_dir))
 
 
