@@ -71,10 +71,11 @@ def band_keys(hashes: str, bands_log2: int = 4, rows: int = 5) -> Column:
 def split_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no`` (from 0), ``line`` and ``line_id`` of all lines.
 
-    Blank lines have no ``line_id``.  A null text is one line that is null.
+    Lines of white space alone, such as the rest of a ``\\r\\n``, have no
+    ``line_id``.  A null text is one line that is null.
     """
     lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("line_id", F.when(F.trim("line") != "", F.xxhash64("line")))
+    return lines.withColumn("line_id", F.when(F.col("line").rlike(r"[^\x20\x09-\x0D]"), F.xxhash64("line")))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -90,7 +91,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame
     return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
 
-def near_equal_lines(docs: DataFrame, least: float = 0.8, fewest_chars: int = 30) -> DataFrame:
+def near_equal_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Which lines of every document repeat a line that stays elsewhere.
 
     Lines are linked if the Jaccard similarity of their character shingles is
@@ -99,14 +100,15 @@ def near_equal_lines(docs: DataFrame, least: float = 0.8, fewest_chars: int = 30
     document: ``doc_id``, ``n_lines`` and ``dropped_lines``, the numbers (from 0)
     of the lines that go.
 
-    Lines under ``fewest_chars`` characters are linked only if they are equal.
-    Blank lines part paragraphs and stay.  A null text has no lines.  Rows that share a ``doc_id`` count as one document, null
-    included.  Only ``doc_id`` and ``text`` are read.
+    Lines too short for a shingle are linked only if they are equal.  Blank lines
+    part paragraphs and stay.  A null text has no lines.  Rows that share a
+    ``doc_id`` count as one document, null included.  Only ``doc_id`` and ``text``
+    are read.
 
-    Equal lines meet as one before any join.  Within a band, each line is first
-    compared with one other only.  All pairs that are still in different
-    components afterwards follow, so no link is lost and a group of thousands of
-    near copies costs thousands of comparisons, not millions.
+    Equal lines meet as one before they are cut into shingles, which is done once.
+    Within a band, each line is first compared with one other only.  All pairs that
+    are still in different components afterwards follow, so no link is lost and a
+    group of thousands of near copies costs thousands of comparisons, not millions.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "fuzzy-lines")
@@ -115,16 +117,20 @@ def near_equal_lines(docs: DataFrame, least: float = 0.8, fewest_chars: int = 30
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    hashes = split_lines(docs).withColumn("hashes", F.when(
-        F.char_length(F.trim("line")) >= fewest_chars, F.sort_array(shingle_hashes("line"))))
-    lines = stored("lines", hashes.select(
-        "doc_id", "line_no", F.col("line").isNotNull().alias("is_line"), "line_id",
-        band_keys("hashes").alias("keys")))
-
+    lines = stored("lines", split_lines(docs).select(
+        "doc_id", "line_no", F.col("line").isNotNull().alias("is_line"), "line_id"))
     place = F.struct("doc_id", "line_no")
-    distinct = stored("distinct", lines.where("line_id is not null").groupBy("line_id").agg(
-        F.min(place).alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys")))
-    keyed = distinct.select("line_id", "copies", F.explode("keys").alias("key"))
+    named = lines.where("line_id is not null")
+    distinct = stored("distinct", named.groupBy("line_id").agg(
+        F.min(place).alias("first"), F.count("*").alias("copies")))
+    once = split_lines(docs).where("line_id is not null").groupBy("line_id", "line").agg(
+        F.count("*").alias("copies"))
+    outlines = stored("outlines", once.select(
+        "line_id", "copies", F.sort_array(shingle_hashes("line")).alias("hashes")).where(
+        F.size("hashes") > 0).select(
+        "line_id", "copies", bitmap("hashes").alias("bits"), F.size("hashes").alias("size"),
+        band_keys("hashes").alias("keys")))
+    keyed = outlines.select("line_id", "copies", F.explode("keys").alias("key"))
     # The line with most copies is the likeliest origin of the others.
     most_copied = F.max(F.struct("copies", "line_id")).getField("line_id")
     shared = stored("shared", keyed.groupBy("key").agg(
@@ -138,11 +144,7 @@ def near_equal_lines(docs: DataFrame, least: float = 0.8, fewest_chars: int = 30
         wanted = F.broadcast(wanted)
     texts = split_lines(docs).select("line_id", "line").join(wanted, "line_id", "left_semi")
     texts = stored("texts", texts.dropDuplicates(["line_id"]))
-    outlines = stored("outlines", texts.select(
-        "line_id", F.sort_array(shingle_hashes("line")).alias("hashes")).select(
-        "line_id", bitmap("hashes").alias("bits"), F.size("hashes").alias("size"),
-        band_keys("hashes").alias("keys")))
-
+    outlines = outlines.drop("copies")
     sizes = (F.col("l.size") + F.col("r.size")).alias("sizes")
     outline = F.struct("bits", "size")
     heads = members.where("line_id != head").select(
@@ -184,8 +186,10 @@ def near_equal_lines(docs: DataFrame, least: float = 0.8, fewest_chars: int = 30
 
 def drop_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` with the ``dropped_lines`` of each document cut out of its text."""
-    dropped = dropped.select(F.col("doc_id").alias("_id"), "dropped_lines")
-    joined = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("dropped_lines", at))
-    text = F.when(F.size("dropped_lines") > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
-    return joined.withColumn("text", text).select(*docs.columns)
+    docs = docs.select(F.struct(*docs.columns).alias("doc"))
+    dropped = dropped.select(F.struct("doc_id", "dropped_lines").alias("dropped"))
+    joined = docs.join(dropped, F.col("doc.doc_id").eqNullSafe(F.col("dropped.doc_id")), "left")
+    goes, text = F.col("dropped.dropped_lines"), F.col("doc.text")
+    kept = F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains(goes, at))
+    cut = F.when(F.size(goes) > 0, F.array_join(kept, "\n")).otherwise(text)
+    return joined.select(F.col("doc").withField("text", cut).alias("doc")).select("doc.*")
