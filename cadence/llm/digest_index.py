@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from hashlib import md5
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ def text_digest(text: str = "text") -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+", ""), 256)
 
 
+def buckets_for(docs: DataFrame, texts_per_bucket: int = 4_000_000) -> int:
+    """A number of buckets for an index that starts with ``docs`` and may grow tenfold."""
+    return max(64, -(-10 * docs.count() // texts_per_bucket))
+
+
 class DigestIndex:
     """Digests of every text seen so far, bucketed and sorted by digest.
 
@@ -30,18 +36,22 @@ class DigestIndex:
         self.buckets = buckets
         self.table = f"digests_{md5(f'{self.path} {buckets}'.encode()).hexdigest()}"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table} (digest STRING, keep_id BIGINT) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.table} (digest STRING, keep_id BIGINT, batch STRING) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS "
             f"LOCATION '{self.path}'")
 
     def read(self) -> DataFrame:
-        """``digest`` and ``keep_id``, the document that stayed."""
+        """``digest``, ``keep_id``, the document that stayed, and the ``batch`` it came with."""
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)
 
-    def add(self, docs: DataFrame) -> DataFrame:
+    def add(self, docs: DataFrame, batch: str | None = None) -> DataFrame:
         """Deduplicate ``docs`` against the index and itself, and append what is new.
 
+        A job that may stop before it has saved the result names its ``batch``.  When
+        it adds the same documents under that name again, they have the same
+        verdicts and the index grows no further.
+
         Returns one row for every input row: ``doc_id``, ``keep_id`` (the document
         that stays), ``group_size`` (rows of this batch with the same text),
         ``kept`` and ``text_sha256``.
@@ -57,7 +67,7 @@ class DigestIndex:
         before the shuffle.  The last join reads two stored tables, so adaptive
         execution can split a text that holds a large share of all rows.
         """
-        run = new_run_dir(self.spark, "digests")
+        run, batch = new_run_dir(self.spark, "digests"), batch or uuid4().hex
         docs.select(
             "doc_id", F.coalesce(F.char_length("text"), F.lit(0)).alias("length"),
             text_digest().alias("digest"),
@@ -72,10 +82,10 @@ class DigestIndex:
 
         known = self.read()
         known.join(texts.hint("merge"), "digest", "left_semi").write.parquet(f"{run}/known")
-        seen = self.spark.read.parquet(f"{run}/known").select(
+        seen = self.spark.read.parquet(f"{run}/known").where(F.col("batch") != batch).select(
             "digest", F.col("keep_id").alias("seen_id"), F.lit(True).alias("seen"))
         fresh = texts.join(known.hint("merge"), "digest", "left_anti")
-        (fresh.select("digest", F.col("best_id").cast("bigint").alias("keep_id"))
+        (fresh.select("digest", F.col("best_id").cast("bigint").alias("keep_id"), F.lit(batch).alias("batch"))
          .repartition(self.buckets, "digest")
          .write.bucketBy(self.buckets, "digest").sortBy("digest")
          .format("parquet").mode("append").saveAsTable(self.table))
@@ -91,12 +101,12 @@ class DigestIndex:
             F.col("digest").alias("text_sha256"))
 
 
-def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def drop_exact_copies(docs: DataFrame, index: DigestIndex, batch: str | None = None) -> DataFrame:
     """``docs`` without texts that the index holds or that occur again in ``docs``.
 
-    Of rows equal in ``doc_id`` and text one stays.
+    Of rows equal in ``doc_id`` and text one stays.  ``batch`` is that of ``index.add``.
     """
-    kept = index.add(docs).where("kept").groupBy("doc_id", "text_sha256").agg(
+    kept = index.add(docs, batch).where("kept").groupBy("doc_id", "text_sha256").agg(
         F.count("*").alias("rows")).checkpoint()
     named = docs.withColumn("_digest", text_digest())
 

@@ -77,8 +77,9 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a new digest index keeps, and which of them stand for the rest."""
-    index = digest_index.DigestIndex(spark, new_run_dir(spark, "digest-index"))
-    return index.add(read(spark, folder, "documents"))
+    docs = read(spark, folder, "documents")
+    path = new_run_dir(spark, "digest-index")
+    return digest_index.DigestIndex(spark, path, digest_index.buckets_for(docs)).add(docs)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

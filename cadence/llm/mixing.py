@@ -177,9 +177,11 @@ def take_mix(docs: DataFrame, **options) -> DataFrame:
 
     Rows that share a ``doc_id`` and have equally many words share their copies evenly.
     """
-    mixed = mix_sources(docs, **options).groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size")).agg(
-        F.round(F.avg("copies")).cast("int").alias("_copies")).checkpoint()
+    mixed = mix_sources(docs, **options).groupBy("doc_id", "size").agg(
+        F.round(F.avg("copies")).cast("int").alias("copies")).where("copies > 0").checkpoint()
     words = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0))
-    taken = docs.join(mixed.where("_copies > 0"), docs["doc_id"].eqNullSafe(F.col("_id")) & (words == F.col("_size")))
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(
-        *[docs[name] for name in docs.columns])
+    # As one column each, the two sides can't have a name in common.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), words.alias("words"))
+    taken = rows.join(mixed.select(F.struct("*").alias("mix")), F.col("doc.doc_id").eqNullSafe(F.col("mix.doc_id"))
+                      & (F.col("words") == F.col("mix.size")))
+    return taken.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies")))).select("doc.*")

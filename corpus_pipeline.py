@@ -17,7 +17,8 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    index = digest_index.DigestIndex(spark, new_run_dir(spark, "digest-index"))
+    path = new_run_dir(spark, "digest-index")
+    index = digest_index.DigestIndex(spark, path, digest_index.buckets_for(docs))
     return digest_index.drop_exact_copies(docs, index)
 
 

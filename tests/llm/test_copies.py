@@ -112,6 +112,16 @@ def test_index_remembers_earlier_batches(spark, docs):
     assert later.add(docs.limit(0)).count() == 0
 
 
+def test_adding_a_named_batch_again_gives_the_same_verdicts(spark, docs):
+    index = digest_index.DigestIndex(spark, new_run_dir(spark, "test-index"), 4)
+    index.add(docs.where("doc_id < 30"), "monday")
+    # As if the job had stopped after this, before it saved the verdicts.
+    first = index.add(docs, "tuesday").collect()
+    size = index.read().count()
+    assert sorted(index.add(docs, "tuesday").collect()) == sorted(first)
+    assert index.read().count() == size and any(row.kept for row in first)
+
+
 def test_dropping_exact_copies_keeps_one_of_repeated_rows(spark):
     rows = [(1, "a b", "x", "y"), (1, "a b", "x", "y"), (1, "c", "x", "y"), (None, "d", "x", "y"), (2, "ab", "x", "y")]
     index = digest_index.DigestIndex(spark, new_run_dir(spark, "test-index"), 4)
@@ -143,11 +153,20 @@ def test_bitmaps_let_pairs_of_exactly_the_least_similarity_pass(spark):
     assert not sets.select(fuzzy_lines.may_be_similar("a", "b", 0.81)).first()[0]
 
 
-def test_short_lines_are_dropped_only_if_equal(spark):
-    docs = spark.createDataFrame([(1, "Contact us here\n\nContact us hero", "a", "b"),
-                                  (2, "\n \nContact us here", "a", "b")], SCHEMA)
+def test_short_lines_are_compared_if_they_have_a_shingle(spark):
+    docs = spark.createDataFrame([(1, "Contact us here\n\nContact us hero\nabc\nabd", "a", "b"),
+                                  (2, "\n \nContact us here\nabc", "a", "b")], SCHEMA)
     found = {row.doc_id: row.dropped_lines for row in fuzzy_lines.near_equal_lines(docs).collect()}
-    assert found == {1: [], 2: [2]}
+    assert found == {1: [2], 2: [2, 3]}
+
+
+def test_paragraph_breaks_of_either_kind_stay(spark):
+    docs = spark.createDataFrame([(i, f"first line of {i * 7919}\r\n\r\n\t\nlast line of {i * 104729}\r\n", "a")
+                                  for i in range(1, 4)], "doc_id long, text string, dropped_lines string")
+    found = fuzzy_lines.near_equal_lines(docs)
+    assert all(not {1, 2, 4} & set(row.dropped_lines) for row in found.collect())
+    cut = fuzzy_lines.drop_lines(docs, found)
+    assert cut.columns == docs.columns and cut.where("text like '%\r\n\r\n%'").count() == 3
 
 
 def test_near_equal_lines_match_brute_force(spark):

@@ -136,3 +136,11 @@ def test_small_bad_sections_of_a_large_host_are_blocked(spark):
 
 def test_rank_file_is_a_setting():
     assert jobs.rank_file().startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_mix_with_any_column_names(spark):
+    rows = [(i, "some words here " * (i % 5), "ab"[i % 2], i, i) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id long, copies long")
+    taken = mixing.take_mix(docs)
+    assert taken.columns == docs.columns
+    assert {row._id for row in taken.collect()} <= set(range(40)) and taken.count() > 20
