@@ -11,12 +11,11 @@ from pyspark.sql import types as T
 
 from cadence.functions.columns import elapsed_days
 from cadence.functions.text import MISSING_TOKENS, is_missing_text
-from cadence.operators import cleaning, scoring
-from cadence.operators import sequences as seq
+from cadence.operators import scoring
 from cadence.operators.ranking import consecutive_numbers
+from cadence.plans.histories import Contents, Histories, complete_rows
 from cadence.plans.purchase_log import COLS
 from cadence.session import new_run_dir
-from cadence.settings import SequenceSettings
 from cadence.sources import drops, models
 from cadence.sources.keyed import KeyedTable, partitions_of
 from cadence.sources.tables import PURCHASES_SCHEMA, read_table
@@ -257,24 +256,6 @@ def feature_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, FEATURES_SCHEMA, [COLS.key], compact_after=COMPACT_AFTER)
 
 
-def features_of(log: DataFrame, settings: SequenceSettings = SequenceSettings()) -> DataFrame:
-    complete = cleaning.drop_incomplete_rows(log.select(*PURCHASES_SCHEMA.names), COLS)
-    return seq.sequence_features(complete, COLS.key, COLS.time, settings).select(COLS.key, "features")
-
-
-def changed_customers(log: DataFrame, after_index: int) -> DataFrame:
-    """Customers with a clean-log row numbered after ``after_index`` (a merged drop line)."""
-    clean = cleaning.clean_log(log.select(*PURCHASES_SCHEMA.names), COLS)
-    return clean.filter(F.col(COLS.order) > F.lit(after_index)).select(COLS.key).distinct()
-
-
-def refresh_features(spark: SparkSession, table: KeyedTable, log: DataFrame, after_index: int) -> None:
-    """Recompute and upsert features of customers whose history gained rows."""
-    changed = changed_customers(log, after_index)
-    history = log.join(changed, COLS.key, "left_semi")
-    table.upsert(features_of(history))
-
-
 class Progress:
     """How far into the merged log the tables kept below ``root`` are up to date.
 
@@ -306,15 +287,21 @@ def refresh_customer_features(spark: SparkSession, data_dir: str,
     """The keyed feature table after merging the drops, refreshed only where history changed.
 
     ``root`` names the folder of tables to go on with; by default new ones start.
+    A refresh reads the log's new rows and the short histories of their customers,
+    not the log.
     """
     root = root or new_run_dir(spark, "refresh_features")
     table, progress = feature_table(spark, f"{root}/features"), Progress(spark, root)
+    histories = Histories(spark, f"{root}/feature-histories")
     log, _ = merge_all(spark, data_dir, root)
     done = progress.of("features")
     if done is None:
-        table.upsert(features_of(log.read().where(F.col("source_file").isNull())))
+        histories.add(complete_rows(log.read().where(F.col("source_file").isNull()), None))
+        table.upsert(histories.features())
         done = last_original_row(log)
-    refresh_features(spark, table, log.read(), done)
+    new = complete_rows(log.read(), done)
+    histories.add(new)
+    table.upsert(histories.features(new.select(COLS.key).distinct()))
     progress.move("features", largest_index(log))
     return table.read(latest_per_key=True)
 
@@ -325,28 +312,34 @@ def rescore_changed_customers(spark: SparkSession, data_dir: str,
 
     The scores are upserted into a prediction table keyed by customer; the
     rows of this refresh are returned.  ``root`` names the folder of tables to go
-    on with; by default new ones start.
+    on with; by default new ones start.  New rows are compared with an index of the
+    purchases of their months, so repeats change no customer and the log isn't read.
     """
     root = root or new_run_dir(spark, "rescore")
     progress = Progress(spark, root)
-    log, _ = merge_all(spark, data_dir, root)
-    before = progress.of("predictions")
-    before = last_original_row(log) if before is None else before
-    merged = log.read()
     model = models.load_saved_model(spark, data_dir)
-    changed = changed_customers(merged, before)
-    history = cleaning.drop_incomplete_rows(
-        merged.select(*PURCHASES_SCHEMA.names).join(changed, COLS.key, "left_semi"), COLS
-    )
-    scored = scoring.score_histories(history, COLS.key, COLS.time, model)
+    width = model.sequence.period_days
+    histories = Histories(spark, f"{root}/score-histories", model.sequence)
+    contents = Contents(spark, root)
+    log, _ = merge_all(spark, data_dir, root)
+    # The first rescore, and the first with another period width, start from the whole log.
+    before, kept = progress.of("predictions"), progress.of(f"predictions by {width} days")
+    if before is None:
+        before = last_original_row(log)
+        contents.add(complete_rows(log.read().where(F.col("source_file").isNull()), None))
+    new = complete_rows(log.read(), before)
+    histories.add(complete_rows(log.read(), kept))
+    contents.add(new)
+    changed = contents.customers_with_new(new, before)
     predictions = KeyedTable(spark, f"{root}/predictions", PREDICTIONS_SCHEMA, [COLS.key],
                              compact_after=COMPACT_AFTER)
-    written = predictions.upsert(scored)
-    progress.move("predictions", largest_index(log))
+    written = predictions.upsert(scoring.score_features(histories.features(changed), model).select(
+        COLS.key, F.lit(model.version).cast("int").alias("version"), "probability", "prediction"))
+    for mark in ("predictions", f"predictions by {width} days"):
+        progress.move(mark, largest_index(log))
     return predictions.read_batch(written)
 
 
-
 # --- reference SQL ---------------------------------------------------------------
 
 def _missing_sql(c: str) -> str:

@@ -7,11 +7,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cadence.operators import scoring
+from cadence.operators import cleaning, scoring, sequences
 from cadence.plans import drops as jobs
 from cadence.plans import features
+from cadence.plans.histories import Contents, Histories
 from cadence.sources import drops, models
-from cadence.sources.tables import PURCHASE_TEXT_SCHEMA
+from cadence.sources.tables import PURCHASE_TEXT_SCHEMA, PURCHASES_SCHEMA
 from tests.helpers import assert_same, duck, rows_of_spark
 
 CASES = [
@@ -70,10 +71,22 @@ def test_ingest_and_merge_are_idempotent(spark, tiny_dir, scratch):
     assert max(keys.values()) == 1
 
 
+def features_of(log):
+    """Features of a whole log, built at once."""
+    complete = cleaning.drop_incomplete_rows(log.select(*PURCHASES_SCHEMA.names))
+    return sequences.sequence_features(complete, "customer_labels", "time").select("customer_labels", "features")
+
+
+def changed_customers(log, after_index):
+    """Customers with a row numbered after ``after_index`` in the whole clean log."""
+    clean = cleaning.clean_log(log.select(*PURCHASES_SCHEMA.names))
+    return clean.where(F.col("row_index") > after_index).select("customer_labels").distinct()
+
+
 def test_refresh_equals_rebuild(spark, tiny_dir, scratch):
     refreshed = jobs.refresh_customer_features(spark, tiny_dir)
     log, _ = jobs.merge_all(spark, tiny_dir, scratch)
-    rebuilt = jobs.features_of(log.read())
+    rebuilt = features_of(log.read())
     assert rows_of_spark(refreshed) == rows_of_spark(rebuilt)
     base = rows_of_spark(features.padded_sequences(spark, tiny_dir))
     assert sum(rows_of_spark(rebuilt).values()) >= sum(base.values())
@@ -83,7 +96,7 @@ def test_rescore_scores_changed_customers(spark, tiny_dir, scratch):
     got = {r.customer_labels: r for r in jobs.rescore_changed_customers(spark, tiny_dir).collect()}
     log, before = jobs.merge_all(spark, tiny_dir, scratch)
     merged = log.read()
-    changed = {r[0] for r in jobs.changed_customers(merged, before).collect()}
+    changed = {r[0] for r in changed_customers(merged, before).collect()}
     assert set(got) == changed and changed
     model = models.load_saved_model(spark, tiny_dir)
     complete = merged.filter(F.col("time").isNotNull() & F.col("store_code").isNotNull()
@@ -95,6 +108,27 @@ def test_rescore_scores_changed_customers(spark, tiny_dir, scratch):
         assert r.prediction == want[k].prediction
 
 
+def test_new_rows_of_a_customer_do_not_reread_their_history(spark, scratch):
+    # Made-up purchases: one early row renumbers the periods of a long history.
+    rows = spark.range(5_000).selectExpr(
+        "id AS row_index", "id % 3 AS customer_labels",
+        "TIMESTAMP_NTZ '2020-03-01 00:00:00' + make_interval(0, 0, 0, int(id / 10)) AS time",
+        "2D AS transactions", "'S' AS store_code")
+    late = rows.limit(1).selectExpr("5000L AS row_index", "customer_labels",
+                                    "TIMESTAMP_NTZ '2020-01-05 00:00:00' AS time", "transactions", "store_code")
+    histories, contents = Histories(spark, scratch), Contents(spark, scratch)
+    histories.add(rows)
+    contents.add(rows)
+    # A repeat of a row changes no customer, nor does adding rows a second time.
+    new = late.unionByName(rows.where("row_index = 7").selectExpr("5001L AS row_index", "* EXCEPT (row_index)"))
+    for _ in range(2):
+        histories.add(new)
+        contents.add(new)
+        assert [row[0] for row in contents.customers_with_new(new, 4_999).collect()] == [0]
+    assert histories.spans.read_batch(2).count() == 1 and histories.spans.read_batch(3).count() == 0
+    assert rows_of_spark(histories.features()) == rows_of_spark(features_of(rows.unionByName(new)))
+
+
 def test_keyed_table_upsert_and_compaction(spark, scratch):
     from cadence.sources.keyed import KeyedTable
 
