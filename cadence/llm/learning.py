@@ -13,13 +13,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, targets: dict[str, Colum
                     rows: int) -> DataFrame:
     """``doc_id``, ``text`` and the target columns of at most ``rows`` labelled documents.
 
-    The sample takes the labels whose ``doc_id`` hashes lowest, so it does not
-    depend on how the tables are stored.  Labels with a null target are left out.
+    Of the labels that have a document, the sample takes those whose ``doc_id``
+    hashes lowest, so it does not depend on how the tables are stored.  Labels
+    with a null target are left out.
     Where a document has several labels or rows, the least one counts.
     """
     known = labels.select("doc_id", *[c.alias(name) for name, c in targets.items()]).dropna()
     known = known.groupBy("doc_id").agg(*[F.min(name).alias(name) for name in targets])
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # At most `rows` short rows, so every task can hold them.
     found = texts.join(F.broadcast(chosen), "doc_id")

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadence.session import new_run_dir
 
+# Shares of bad pages by which branches are told apart.
+LEVELS = np.array([0.02, 0.2, 0.5, 0.8, 0.98])
+
 
 class Rule(NamedTuple):
     """A verdict for a host with its subdomains and the paths that start with ``path``."""
@@ -70,41 +77,107 @@ def path_templates(pages: DataFrame, folder: str, fewest: int = 5) -> DataFrame:
     return parts.select(*pages.columns, F.concat_ws("/", single).alias("template"))
 
 
-def template_purity(templated: DataFrame, weight: float = 10.0, apart: float = 2.0) -> DataFrame:
+def level_shares(labelled: np.ndarray, bad: np.ndarray, branches: np.ndarray,
+                 steps: int = 30) -> np.ndarray:
+    """How branches that lie side by side spread over ``LEVELS`` of bad pages.
+
+    ``branches`` of them have ``bad`` bad pages among ``labelled``.  Expectation
+    maximisation tells real differences from chance: branches with one share in
+    common end up on one level, however many have a few bad pages more.
+    """
+    chances = np.exp(np.outer(bad, np.log(LEVELS)) + np.outer(labelled - bad, np.log1p(-LEVELS)))
+    shares = np.full(len(LEVELS), 1 / len(LEVELS))
+    for _ in range(steps):
+        members = chances * shares
+        shares = branches @ (members / members.sum(axis=1, keepdims=True)) / branches.sum()
+    return shares
+
+
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def spread_over_levels(labelled: pd.Series, bad: pd.Series, branches: pd.Series) -> pd.Series:
+    return pd.Series([level_shares(*map(np.asarray, row))
+                      for row in zip(labelled, bad, branches, strict=True)], dtype=object)
+
+
+def likeliest_level() -> Column:
+    """The level that fits a branch's labelled pages best, given its siblings' ``shares``.
+
+    Of levels that fit equally well, the one with fewer bad pages wins.
+    """
+    fits = F.array(*[
+        F.round(F.log(F.greatest(F.get("shares", F.lit(at)), F.lit(1e-30))) + F.col("bad") * math.log(level)
+                + (F.col("labelled") - F.col("bad")) * math.log1p(-level), 6)
+        for at, level in enumerate(LEVELS)])
+    return F.array_position(fits, F.array_max(fits))
+
+
+def merge_alike(branches: DataFrame, most: int = 32) -> DataFrame:
+    """Every branch with the labelled and bad pages of all siblings on its level.
+
+    Siblings are counted by their labelled and bad pages before they meet.  For
+    that count alone, more than ``most`` labelled pages are scaled down to
+    ``most``, so a parent has some hundred counts whatever its size.
+    """
+    parent = ["host", "depth", "parent"]
+    scale = F.least(F.lit(1.0), most / F.greatest("labelled", F.lit(1)))
+    kinds = branches.groupBy(
+        *parent, F.round(F.col("labelled") * scale).alias("some"),
+        F.round(F.col("bad") * scale).alias("some_bad")).agg(F.count("*").alias("branches"))
+    listed = kinds.groupBy(parent).agg(
+        F.sort_array(F.collect_list(F.struct("some", "some_bad", "branches"))).alias("kinds"))
+    shares = listed.select(*parent, spread_over_levels(
+        "kinds.some", "kinds.some_bad", "kinds.branches").alias("shares"))
+    levelled = branches.join(shares, parent).withColumn("level", likeliest_level())
+    merged = levelled.groupBy(*parent, "level").agg(
+        F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+    return levelled.select(*parent, "branch", "level").join(merged, [*parent, "level"])
+
+
+def template_purity(templated: DataFrame, folder: str, weight: float = 10.0) -> DataFrame:
     """The smoothed share of bad pages for every ``host`` and ``template``.
 
     ``bad`` is 1 or 0 for labelled pages and null for others.  The templates of a
-    host form a tree.  From all pages over the host down to the template, each
-    branch starts from its parent's share.  A branch whose labelled pages lie
-    within ``apart`` standard deviations of it is merged with its siblings and
-    keeps that share.  Another takes its own, smoothed as if ``weight`` more
-    pages had the parent's.
+    host form a tree, in which branches of one parent with like shares of bad
+    pages are merged.  The share starts from the pages of all other hosts.  On
+    the way down to the template, each merged branch adds its pages outside the
+    next one, smoothed as if ``weight`` more pages had the share so far.  Every
+    page thus counts once for a template.
     """
+    spark = templated.sparkSession
     leaves = templated.groupBy("host", "template").agg(
         F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    parts = F.split("template", "/")
-    branches = leaves.select(
-        "host", "template", "labelled", "bad",
-        F.posexplode(F.transform(
-            F.sequence(F.lit(0), F.size(parts)),
-            lambda size: F.concat_ws("/", F.slice(parts, F.lit(1), size)))).alias("depth", "branch"))
-    sums = branches.groupBy("host", "depth", "branch").agg(
-        F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
-    overall = leaves.agg(
-        ((F.sum("bad") + 1) / (F.sum("labelled") + 2)).alias("overall"))
-    chains = branches.select("host", "template", "depth", "branch").join(
-        sums, ["host", "depth", "branch"]).groupBy("host", "template").agg(
+    # An empty last part sets pages that end at a branch apart from those below it.
+    parts = F.split(F.concat("template", F.lit("/")), "/")
+
+    def first_parts(size: Column) -> Column:
+        return F.concat_ws("/", F.slice(parts, F.lit(1), size))
+
+    steps = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda size: F.struct(
+        size.alias("depth"), first_parts(F.greatest(size - 1, F.lit(0))).alias("parent"),
+        first_parts(size).alias("branch")))
+    leaves.select("*", F.inline(steps)).write.parquet(f"{folder}/paths")
+    paths = spark.read.parquet(f"{folder}/paths")
+    paths.groupBy("host", "depth", "parent", "branch").agg(
+        F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")).write.parquet(
+        f"{folder}/branches")
+    merged = merge_alike(spark.read.parquet(f"{folder}/branches"))
+    chains = paths.select("host", "template", "depth", "branch").join(
+        merged.select("host", "depth", "branch", "labelled", "bad"), ["host", "depth", "branch"],
+    ).groupBy("host", "template").agg(
         F.sort_array(F.collect_list(F.struct("depth", "labelled", "bad"))).alias("chain"))
 
-    def follow(share: Column, node: Column) -> Column:
-        expected = node["labelled"] * share
-        spread = F.sqrt(expected * (1 - share) + 1)
-        own = (node["bad"] + weight * share) / (node["labelled"] + weight)
-        return F.when(F.abs(node["bad"] - expected) <= apart * spread, share).otherwise(own)
+    def outside_next(name: str) -> Column:
+        counts = F.col("chain").getField(name)
+        return F.transform(counts, lambda count, at: count - F.coalesce(F.get(counts, at + 1), F.lit(0)))
 
-    # One row with one number joins every template.
-    return chains.join(F.broadcast(overall)).select(
-        "host", "template", F.aggregate("chain", F.col("overall"), follow).alias("purity"))
+    host = F.get("chain", F.lit(0))
+    others = (F.col("all_bad") - host["bad"] + 1) / (F.col("all_labelled") - host["labelled"] + 2)
+    purity = F.aggregate(
+        F.arrays_zip(outside_next("labelled").alias("labelled"), outside_next("bad").alias("bad")),
+        others, lambda share, own: (own["bad"] + weight * share) / (own["labelled"] + weight))
+    totals = leaves.agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
+    # One row with two numbers joins every template.
+    return chains.join(F.broadcast(totals)).select("host", "template", purity.alias("purity"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], bad: Column,
@@ -127,7 +200,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], bad: Column,
     located = pages.sparkSession.read.parquet(f"{folder}/located")
     path_templates(located, folder).write.parquet(f"{folder}/templated")
     templated = pages.sparkSession.read.parquet(f"{folder}/templated")
-    template_purity(templated).write.parquet(f"{folder}/purity")
+    template_purity(templated, folder).write.parquet(f"{folder}/purity")
     purity = pages.sparkSession.read.parquet(f"{folder}/purity")
     judged = templated.join(purity, ["host", "template"]).withColumn("_rule", matching_rule(rules))
     return judged.select(

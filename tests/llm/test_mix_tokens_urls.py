@@ -134,6 +134,88 @@ def test_small_bad_sections_of_a_large_host_are_blocked(spark):
     assert len(blocked) == 20 and {row.template for row in blocked} == {"s7/*"}
 
 
+def judged_urls(spark, rows):
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)],
+                                  "page_id long, url string, bad int")
+    return url_templates.judge_urls(pages, [], pages["bad"]).collect()
+
+
+def section(path, bad, pages=8):
+    return [(f"http://h.test/{path}/{i}-{path}", int(i < bad)) for i in range(pages)]
+
+
+def test_alike_sections_are_judged_together(spark):
+    rows = [row for i in range(300) for row in section(f"s{i}", 5 if i % 3 == 0 else 0)]
+    wrong = [r for r in judged_urls(spark, rows)
+             if (r.verdict == "block") != (int(r.template.split("/")[0][1:]) % 3 == 0)]
+    assert not wrong
+
+
+def test_sections_that_differ_by_chance_are_merged(spark):
+    rng = random.Random(5)
+    rows = [(f"http://h.test/s{i}/{j}-{i}", int(rng.random() < 0.2)) for i in range(400) for j in range(8)]
+    assert {r.verdict for r in judged_urls(spark, rows)} == {"allow"}
+
+
+def test_depth_adds_no_evidence(spark):
+    shares = []
+    for path in ("deep", "a1/b1/c1/deep"):
+        rows = section("good", 0, 40) + section(path, 5, 5)
+        shares.append({r.purity for r in judged_urls(spark, rows) if "deep" in r.template})
+    assert len(shares[0]) == 1 and shares[0] == shares[1]
+
+
+def plain_purity(leaves, weight=10.0):
+    """The template tree with dictionaries: ``leaves`` maps host and template to labelled and bad."""
+    tree, paths = Counter(), {}
+    for (host, template), counts in leaves.items():
+        parts = (*template.split("/"), "")
+        paths[host, template] = [(host, *parts[:size]) for size in range(len(parts) + 1)]
+        for node in paths[host, template]:
+            tree[node, 0] += counts[0]
+            tree[node, 1] += counts[1]
+    siblings = {}
+    for node in {node for node, _ in tree if len(node) > 1}:
+        siblings.setdefault(node[:-1], []).append(node)
+    merged = {(host,): (tree[(host,), 0], tree[(host,), 1]) for host, _ in leaves}
+    for nodes in siblings.values():
+        counts = np.array([[tree[node, 0], tree[node, 1]] for node in nodes], float)
+        scale = np.minimum(1, 32 / np.maximum(counts[:, :1], 1))
+        some = np.floor(counts * scale + 0.5)
+        shares = url_templates.level_shares(some[:, 0], some[:, 1], np.ones(len(nodes)))
+        fits = (np.log(np.maximum(shares, 1e-30)) + counts[:, 1:] * np.log(url_templates.LEVELS)
+                + (counts[:, :1] - counts[:, 1:]) * np.log1p(-url_templates.LEVELS))
+        levels = fits.round(6).argmax(axis=1)
+        for node, level in zip(nodes, levels, strict=True):
+            merged[node] = tuple(counts[levels == level].sum(axis=0))
+    total, bad = (sum(counts[i] for counts in leaves.values()) for i in (0, 1))
+    result = {}
+    for leaf, path in paths.items():
+        chain = [merged[node] for node in path]
+        share = (bad - chain[0][1] + 1) / (total - chain[0][0] + 2)
+        for own, below in zip(chain, [*chain[1:], (0, 0)], strict=True):
+            share = (own[1] - below[1] + weight * share) / (own[0] - below[0] + weight)
+        result[leaf] = share
+    return result
+
+
+def test_purity_equals_a_plain_tree(spark, scratch):
+    rng = random.Random(11)
+    rows = []
+    for _ in range(4000):
+        host, depth = rng.choice(["a", "a", "b", ""]), rng.randint(0, 3)
+        template = "/".join(rng.choice(["x", "y", "*", "é", "z"]) for _ in range(depth))
+        odds = 0.8 if "y" in template else 0.1
+        rows.append((host, template, rng.choice([None, int(rng.random() < odds)])))
+    leaves = {}
+    for host, template, bad in rows:
+        labelled, known = leaves.get((host, template), (0, 0))
+        leaves[host, template] = (labelled + (bad is not None), known + (bad or 0))
+    templated = spark.createDataFrame(rows, "host string, template string, bad long")
+    found = url_templates.template_purity(templated, scratch).collect()
+    assert {(r.host, r.template): r.purity for r in found} == pytest.approx(plain_purity(leaves))
+
+
 def test_rank_file_is_a_setting():
     assert jobs.rank_file().startswith(os.environ["TOKENIZER_DIR"])
 

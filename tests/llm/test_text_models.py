@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cadence.llm import boosted_rules, graded_quality, toxicity
+from cadence.llm import boosted_rules, graded_quality, learning, toxicity
 
 GOOD = ("the river runs past the old mill and turns east before it meets the sea "
         "where boats wait for the tide").split()
@@ -127,3 +127,10 @@ def test_later_categories_use_earlier_ones():
     chain = toxicity.fit_chain(texts, {"first": first, "second": first})
     assert chain.earlier[1, 0] > 0
     assert toxicity.fit_chain([], {"only": np.empty(0)}).predict(np.zeros((1, 1)))[0, 0] < 0.5
+
+
+def test_sample_takes_labels_that_have_a_document(spark):
+    labels = spark.range(20000).selectExpr("id as doc_id", "id % 2 as quality")
+    docs = spark.range(100).selectExpr("id * 200 as doc_id", "'text' as text")
+    sample = learning.labelled_sample(docs, labels, {"good": labels["quality"]}, 60)
+    assert sample.count() == 60
