@@ -5,8 +5,8 @@ purchase, so they cannot be computed with calendar windows.  Two plans are
 used:
 
 * Row-level results (each purchase with its period) join every row to its
-  customer's first time.  Adaptive execution broadcasts the per-customer
-  table while it is small and splits skewed partitions when it is not.
+  customer's first time.  The rows of customers with a large share of the log
+  are spread over tasks.
 * Sequences never touch single rows after the first aggregation: purchases
   are reduced to the earliest and latest time per customer and fixed,
   period-wide time bucket.  A bucket as wide as a period holds at most one
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import anchor_days, elapsed_days, pad_sequence, period_number
+from cadence.operators.joins import heavy_keys, spread_join
 from cadence.settings import SequenceSettings
 
 
@@ -30,23 +31,28 @@ def first_times(events: DataFrame, key: str, time: str, name: str = "first_time"
 
 
 def event_periods(
-    events: DataFrame, key: str, time: str, period_days: int = 20, first: str = "first_time"
+    events: DataFrame, key: str, time: str, period_days: int = 20, first: str = "first_time",
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
-    """Every event with its customer's first time, elapsed whole days and period."""
+    """Every event with its customer's first time, elapsed whole days and period.
+
+    ``heavy`` holds the log's :func:`heavy_keys` where they are known already.
+    """
+    heavy = heavy_keys(events, key) if heavy is None else heavy
     firsts = first_times(events.select(key, time), key, time, first)
     return (
-        events.join(firsts, key, "inner")
+        spread_join(events, firsts, key, heavy)
         .withColumn("days", elapsed_days(time, first))
         .withColumn("period", period_number("days", period_days))
     )
 
 
 def active_periods(
-    events: DataFrame, key: str, time: str, period_days: int = 20
+    events: DataFrame, key: str, time: str, period_days: int = 20, heavy: DataFrame | None = None
 ) -> DataFrame:
     """One row per customer and active period: purchase count and earliest time."""
     return (
-        event_periods(events.select(key, time), key, time, period_days)
+        event_periods(events, key, time, period_days, heavy=heavy)
         .groupBy(key, "period")
         .agg(F.count(F.lit(1)).alias("purchases"), F.min(time).alias("first_time_in_period"))
     )

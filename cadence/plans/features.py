@@ -14,6 +14,7 @@ from cadence.plans.purchase_log import (
     CUSTOMER_TARGETS_SQL,
     clean_purchases,
     complete_purchases,
+    heavy_customers,
     targets,
 )
 from cadence.settings import SequenceSettings
@@ -51,7 +52,8 @@ PURCHASE_PERIODS_SQL = _PERIODS_SQL
 def purchase_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean row with its customer's first time, elapsed days and period."""
     clean = clean_purchases(spark, data_dir).select(COLS.order, COLS.key, COLS.time)
-    return seq.event_periods(clean, COLS.key, COLS.time, SEQ.period_days).select(
+    heavy = heavy_customers(spark, data_dir)
+    return seq.event_periods(clean, COLS.key, COLS.time, SEQ.period_days, heavy=heavy).select(
         COLS.order, COLS.key, COLS.time, "first_time", "days", "period"
     )
 
@@ -64,8 +66,9 @@ FROM ({_PERIODS_SQL}) GROUP BY customer_labels, period
 
 def active_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer and active period: clean rows in it and its earliest time."""
-    clean = clean_purchases(spark, data_dir)
-    return seq.active_periods(clean, COLS.key, COLS.time, SEQ.period_days)
+    clean = clean_purchases(spark, data_dir).select(COLS.order, COLS.key, COLS.time)
+    return seq.active_periods(clean, COLS.key, COLS.time, SEQ.period_days,
+                              heavy_customers(spark, data_dir))
 
 
 def activity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

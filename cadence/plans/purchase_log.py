@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.columns import elapsed_days, is_incomplete, volume_class
 from cadence.operators import cleaning, labels
+from cadence.operators.joins import heavy_keys
 from cadence.settings import LogColumns
 from cadence.sources.tables import read_table
 
@@ -27,6 +28,11 @@ def complete_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_incomplete_rows(purchases(spark, data_dir), COLS)
 
 
+def heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with a large share of the log, for joins that spread their rows."""
+    return heavy_keys(complete_purchases(spark, data_dir), COLS.key)
+
+
 def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_log(purchases(spark, data_dir), COLS)
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from cadence.functions.columns import one_hot, to_timesteps
 from cadence.operators import sampling
 from cadence.operators import sequences as seq
+from cadence.operators.joins import spread_join
 from cadence.plans.features import SEQ, customer_sequences
 from cadence.plans.purchase_log import (
     COLS,
     CUSTOMER_TARGETS_SQL,
     clean_purchases,
+    heavy_customers,
     targets,
 )
 from cadence.session import new_run_dir
@@ -64,7 +66,8 @@ def split_purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean row with its customer's split (repeated times kept)."""
     split = split_table(spark, data_dir).select(COLS.key, "split")
     clean = clean_purchases(spark, data_dir).select(COLS.order, COLS.key, COLS.time)
-    return clean.join(split, COLS.key, "inner").select(COLS.order, COLS.key, COLS.time, "split")
+    return spread_join(clean, split, COLS.key, heavy_customers(spark, data_dir)).select(
+        COLS.order, COLS.key, COLS.time, "split")
 
 
 def training_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,11 +110,12 @@ def oversampled_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_training_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training event with its customer's repeat count (not yet repeated)."""
-    events = split_purchase_events(spark, data_dir).filter(F.col("split") == "train")
+    events = clean_purchases(spark, data_dir).select(COLS.order, COLS.key, COLS.time)
+    # Only training customers have a repeat count.
     counts = repeat_counts(spark, data_dir).select(
         COLS.key, F.col("repeat_count").alias("customer_label_count")
     )
-    return events.join(counts, COLS.key, "inner").select(
+    return spread_join(events, counts, COLS.key, heavy_customers(spark, data_dir)).select(
         COLS.order, COLS.key, COLS.time, "customer_label_count"
     )
 
