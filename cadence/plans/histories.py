@@ -55,13 +55,16 @@ class Histories:
         self.spans.upsert(new.join(old, [COLS.key, "bucket"], "left").where(wider).select(
             COLS.key, "bucket", F.least("lo", "old_lo").alias("lo"), F.greatest("hi", "old_hi").alias("hi")))
 
-    def features(self, customers: DataFrame | None = None) -> DataFrame:
-        """Padded features of ``customers``, by default of all."""
+    def sequences(self, customers: DataFrame | None = None) -> DataFrame:
+        """Active periods of ``customers``, by default of all."""
         spans = self.spans.read(latest_per_key=True)
         if customers is not None:
             spans = spans.join(customers, COLS.key, "left_semi")
-        sequences = seq.sequences_from_spans(spans, COLS.key, self.settings.period_days)
-        return seq.padded_features(sequences, self.settings).select(COLS.key, "features")
+        return seq.sequences_from_spans(spans, COLS.key, self.settings.period_days)
+
+    def features(self, customers: DataFrame | None = None) -> DataFrame:
+        """Padded features of ``customers``, by default of all."""
+        return seq.padded_features(self.sequences(customers), self.settings).select(COLS.key, "features")
 
 
 class Contents:

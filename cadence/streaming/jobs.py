@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cadence.functions.columns import EPOCH_ANCHOR, elapsed_days, is_incomplete, volume_class
+from cadence.functions.columns import elapsed_days, is_incomplete, volume_class
 from cadence.operators import scoring
 from cadence.operators import sequences as seq
 from cadence.plans.drops import COMPACT_AFTER, PREDICTIONS_SCHEMA, drop_tables, ingest
+from cadence.plans.histories import Histories
 from cadence.settings import LogColumns, SequenceSettings
 from cadence.sources.keyed import KeyedTable
 from cadence.sources.models import SequenceModel
@@ -184,17 +184,6 @@ SEQUENCES_SCHEMA = T.StructType([
     T.StructField("n_periods", T.IntegerType()),
 ])
 
-# Per customer: the earliest and latest time (microseconds since a fixed early
-# anchor) in each period-wide time bucket.  Its size is bounded by the length
-# of the customer's history, not by their number of purchases.
-SPAN_STATE = T.StructType([
-    T.StructField("bucket", T.ArrayType(T.LongType())),
-    T.StructField("lo", T.ArrayType(T.LongType())),
-    T.StructField("hi", T.ArrayType(T.LongType())),
-])
-
-DAY_US = 86_400_000_000
-
 
 @dataclass
 class SequenceTables:
@@ -214,67 +203,6 @@ def sequence_tables(spark: SparkSession, root: str, with_predictions: bool = Fal
     )
 
 
-def anchor_micros(time: str) -> F.Column:
-    """Exact microseconds from a fixed early anchor (zone-less arithmetic)."""
-    d = F.lit(EPOCH_ANCHOR).cast("timestamp_ntz")
-    delta = F.col(time) - d
-    day = F.extract(F.lit("DAY"), delta).cast("long")
-    hour = F.extract(F.lit("HOUR"), delta).cast("long")
-    minute = F.extract(F.lit("MINUTE"), delta).cast("long")
-    second = F.extract(F.lit("SECOND"), delta)
-    return (day * F.lit(DAY_US) + hour * F.lit(3_600_000_000) + minute * F.lit(60_000_000)
-            + (second * F.lit(1_000_000)).cast("long"))
-
-
-def _span_updater(width_days: int):
-    bucket_us = width_days * DAY_US
-
-    def update(key, batches, state):
-        import numpy as np
-        import pandas as pd
-
-        parts_b, parts_lo, parts_hi = [], [], []
-        if state.exists:
-            b, lo, hi = state.get
-            parts_b.append(np.asarray(b, dtype=np.int64))
-            parts_lo.append(np.asarray(lo, dtype=np.int64))
-            parts_hi.append(np.asarray(hi, dtype=np.int64))
-        for pdf in batches:
-            parts_b.append(pdf["lo"].to_numpy(dtype=np.int64) // bucket_us)
-            parts_lo.append(pdf["lo"].to_numpy(dtype=np.int64))
-            parts_hi.append(pdf["hi"].to_numpy(dtype=np.int64))
-        b = np.concatenate(parts_b)
-        lo = np.concatenate(parts_lo)
-        hi = np.concatenate(parts_hi)
-        order = np.argsort(b, kind="stable")
-        b, lo, hi = b[order], lo[order], hi[order]
-        buckets, starts = np.unique(b, return_index=True)
-        lo = np.minimum.reduceat(lo, starts)
-        hi = np.maximum.reduceat(hi, starts)
-        state.update((buckets.tolist(), lo.tolist(), hi.tolist()))
-        first = lo.min()
-        periods = np.unique(np.concatenate([lo, hi]) - first) // DAY_US // width_days + 1
-        periods = np.unique(periods).astype(np.int32)
-        yield pd.DataFrame({
-            "customer_labels": [int(key[0])],
-            "sequence": [periods.tolist()],
-            "n_periods": [len(periods)],
-        })
-
-    return update
-
-
-def _spans_of_batches(width_days: int):
-    """Earliest and latest time per customer and time bucket, for rows that are read together."""
-    def spans(batches):
-        for pdf in batches:
-            bucket = pdf["t_us"] // (width_days * DAY_US)
-            yield pdf.groupby([COLS.key, bucket.rename("bucket")])["t_us"].agg(
-                lo="min", hi="max").reset_index()[[COLS.key, "lo", "hi"]]
-
-    return spans
-
-
 def sequences_stream(
     spark: SparkSession, events: DataFrame, root: str, checkpoint: str,
     settings: SequenceSettings = SequenceSettings(), model: SequenceModel | None = None,
@@ -282,31 +210,24 @@ def sequences_stream(
 ) -> StreamingQuery:
     """Keep each customer's period sequence (and, with ``model``, score) current.
 
-    Each customer's state holds the earliest and latest time per period-wide
-    time bucket; a micro-batch updates the state of the customers it touches
-    and emits their rebuilt sequences, so an early late row re-anchors and
-    renumbers that customer's periods.  Times are reduced to spans where they are
-    read, so a heavy customer's state is updated from a few rows, not from all of
-    their purchases.
+    The earliest and latest time per customer and period-wide time bucket are kept
+    in a table below ``root``.  A micro-batch widens those of the customers it
+    touches and rebuilds their sequences from them, so an early late row re-anchors
+    and renumbers that customer's periods.  A batch that runs again after a stop
+    widens nothing and writes the same sequences.
     """
     rows = events.where(F.col(time).isNotNull() & F.col(key).isNotNull()).select(
-        F.col(key).alias(COLS.key), anchor_micros(time).alias("t_us")
-    )
-    spans = rows.mapInPandas(_spans_of_batches(settings.period_days), f"{COLS.key} long, lo long, hi long")
-    current = spans.groupBy(COLS.key).applyInPandasWithState(
-        _span_updater(settings.period_days), SEQUENCES_SCHEMA, SPAN_STATE, "update",
-        GroupStateTimeout.NoTimeout,
-    )
+        F.col(key).alias(COLS.key), F.col(time).alias(COLS.time))
     tables = sequence_tables(spark, root, model is not None)
+    histories = Histories(spark, f"{root}/histories", settings, COMPACT_AFTER)
 
     def publish(batch: DataFrame, _):
-        batch = batch.persist()
-        tables.sequences.upsert(batch)
+        histories.add(batch)
+        written = tables.sequences.upsert(histories.sequences(batch.select(COLS.key).distinct()))
         if model is not None:
-            feats = seq.padded_features(batch, settings)
+            feats = seq.padded_features(tables.sequences.read_batch(written), settings)
             tables.predictions.upsert(scoring.score_features(feats, model).select(
                 COLS.key, F.lit(model.version).cast("int").alias("version"), "probability",
                 "prediction"))
-        batch.unpersist()
 
-    return run(current, checkpoint, publish, "update", available_now)
+    return run(rows, checkpoint, publish, available_now=available_now)

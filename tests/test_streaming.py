@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from cadence.functions.columns import is_incomplete
 from cadence.plans import drops as drop_jobs
 from cadence.plans import features, purchase_log
+from cadence.plans.histories import Histories
 from cadence.plans.purchase_log import COLS
 from cadence.sources import models
 from cadence.sources.tables import (
     PURCHASE_TEXT_SCHEMA, PURCHASES_SCHEMA, SCORE_EVENTS_SCHEMA, read_table,
 )
-from cadence.operators import scoring
+from cadence.operators import scoring, sequences
 from cadence.streaming import jobs
 from tests.helpers import rows_of_spark
 
@@ -95,6 +96,19 @@ def test_late_early_row_renumbers_periods(spark, scratch):
     assert tables.sequences.read(latest_per_key=True).first().sequence == [1, 2, 3]
 
 
+def test_sequence_stream_keeps_histories_in_a_table(spark, tiny_dir, scratch):
+    events = read_table(spark, tiny_dir, "score_events")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i, day in enumerate(("dayofmonth(time) > 15", "dayofmonth(time) <= 15")):
+        _land(events.where(day), landing, f"e{i}")
+    jobs.sequences_stream(spark, jobs.file_stream(spark, landing, SCORE_EVENTS_SCHEMA, files_per_batch=1),
+                          f"{scratch}/seq", f"{scratch}/ck")
+    kept = Histories(spark, f"{scratch}/seq/histories").spans.read(latest_per_key=True)
+    assert rows_of_spark(kept) == rows_of_spark(sequences.period_spans(
+        events.where("customer_labels is not null"), COLS.key, COLS.time))
+
+
 def test_scores_follow_events_in_any_order(spark, tiny_dir, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
