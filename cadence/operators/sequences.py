@@ -63,19 +63,20 @@ def period_bucket(time: str, period_days: int = 20) -> Column:
     return F.floor(anchor_days(time) / F.lit(period_days)).cast("long")
 
 
+def end_periods(span: Column, first: str, period_days: int = 20) -> Column:
+    """The periods of both ends (``lo``, ``hi``) of a bucket span, counted from ``first`` on."""
+    return F.array(*[period_number(elapsed_days(span[end], F.col(first)), period_days)
+                     for end in ("lo", "hi")])
+
+
+def merged_periods(periods: Column) -> Column:
+    """The distinct periods of an array of :func:`end_periods`, ascending."""
+    return F.sort_array(F.array_distinct(F.flatten(periods)))
+
+
 def span_periods(spans: str, first: str, period_days: int = 20) -> Column:
     """Ascending active periods of an array of bucket spans (``lo``, ``hi``), from ``first`` on."""
-    start = F.col(first)
-    periods = F.flatten(
-        F.transform(
-            spans,
-            lambda s: F.array(
-                period_number(elapsed_days(s["lo"], start), period_days),
-                period_number(elapsed_days(s["hi"], start), period_days),
-            ),
-        )
-    )
-    return F.array_sort(F.array_distinct(periods))
+    return merged_periods(F.transform(spans, lambda span: end_periods(span, first, period_days)))
 
 
 def period_spans(events: DataFrame, key: str, time: str, period_days: int = 20) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import elapsed_days, pad_sequence, period_number
-from cadence.operators.sequences import period_bucket, span_periods
+from cadence.operators.sequences import end_periods, merged_periods, period_bucket
 from cadence.plans.features import PURCHASE_PERIODS_SQL, SEQ
 from cadence.plans.models import write_keyed
 from cadence.plans.purchase_log import COLS, clean_purchases, complete_purchases
@@ -121,6 +121,10 @@ def customer_value_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = sums.groupBy(COLS.key).agg(
         F.min("lo").alias("first_time"),
         F.collect_list(F.struct("quarter", "in_reach", "lo", "hi", "cents")).alias("sums"))
+    # Periods are the same in every snapshot, so they are numbered before snapshots multiply the rows.
+    customers = customers.withColumn("sums", F.transform("sums", lambda s: F.struct(
+        s["quarter"].alias("quarter"), s["in_reach"].alias("in_reach"), s["hi"].alias("hi"),
+        s["cents"].alias("cents"), end_periods(s, "first_time", SEQ.period_days).alias("periods"))))
 
     latest = latest_time(complete_purchases(spark, data_dir), COLS.time)
     final = F.trunc(F.date_sub(latest, HORIZON_DAYS), "quarter")
@@ -136,7 +140,7 @@ def customer_value_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.aggregate(spans, F.lit(0).cast("long"), lambda cents, s: cents + s["cents"])
 
     rows = rows.withColumn("past", F.filter("sums", lambda s: s["quarter"] < at))
-    periods = span_periods("past", "first_time", SEQ.period_days)
+    periods = merged_periods(F.transform("past", lambda s: s["periods"]))
     last = F.array_max(F.transform("past", lambda s: s["hi"]))
     table = rows.withColumn("sequence", periods).select(
         "snapshot", COLS.key,

@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from cadence.operators import scoring
+from cadence.operators import scoring, sequences
 from cadence.plans import models, values
 from cadence.sources.models import load_saved_model
 
@@ -35,6 +35,18 @@ def test_later_purchases_do_not_change_what_was_known(spark, tiny_dir):
     assert whole and whole == cut
 
 
+def test_periods_are_numbered_once_for_all_snapshots(spark):
+    # Made-up spans of one customer: days 0 and 19 are in period 1, day 25 in period 2.
+    spans = spark.sql("""
+        SELECT TIMESTAMP_NTZ '2020-01-01 12:00:00' AS first_time, array(
+          named_struct('lo', TIMESTAMP_NTZ '2020-01-21 11:00:00', 'hi', TIMESTAMP_NTZ '2020-01-26 12:00:00'),
+          named_struct('lo', TIMESTAMP_NTZ '2020-01-01 12:00:00', 'hi', TIMESTAMP_NTZ '2020-01-01 12:00:00')
+        ) AS spans""")
+    numbered = spans.select(F.transform("spans", lambda s: sequences.end_periods(s, "first_time")).alias("periods"))
+    assert numbered.first().periods == [[1, 2], [1, 1]]
+    assert numbered.select(sequences.merged_periods(F.col("periods"))).first()[0] == [1, 2]
+
+
 def test_order_scores_depend_on_histories_alone(spark, table_dir):
     got = {r.customer_id: r.prediction for r in models.score_order_histories(spark, table_dir).collect()}
     orders = spark.read.parquet(f"{table_dir}/orders.parquet").dropna(subset=["o_custkey", "o_orderdate"])
