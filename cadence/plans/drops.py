@@ -182,7 +182,7 @@ def start_log(spark: SparkSession, table: KeyedTable, purchases: DataFrame) -> N
         F.lit(None).cast("int").alias("source_line"),
         F.lit(None).cast("date").alias("source_date"),
     )
-    table.upsert(base)
+    table.upsert(base, cluster=False)
 
 
 def largest_index(table: KeyedTable) -> int:

@@ -143,15 +143,17 @@ class KeyedTable:
             *self.schema.names
         )
 
-    def _writer(self, rows: DataFrame):
+    def _writer(self, rows: DataFrame, cluster: bool = True):
         rows = rows.select(*self.schema.names)
         if not self.partition_by:
             return rows.write
+        if not cluster:
+            return rows.write.partitionBy(*self.partition_by)
         return rows.repartitionByRange(*self.cluster_by).write.partitionBy(*self.partition_by)
 
-    def _write(self, rows: DataFrame) -> int:
+    def _write(self, rows: DataFrame, cluster: bool = True) -> int:
         n = self._next_batch()
-        self._writer(rows).parquet(f"{self.root}/batch={n}")
+        self._writer(rows, cluster).parquet(f"{self.root}/batch={n}")
         return n
 
     def insert_new(self, rows: DataFrame) -> None:
@@ -168,10 +170,14 @@ class KeyedTable:
         path = committed_batch_paths(self.spark, self.root)[batch]
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def upsert(self, rows: DataFrame) -> int:
+    def upsert(self, rows: DataFrame, cluster: bool = True) -> int:
         """Append rows that supersede the table's rows of the same keys;
-        returns the number of the batch written."""
-        n = self._write(rows)
+        returns the number of the batch written.
+
+        Rows that all belong in one partition of the table can do without ``cluster``:
+        each task then writes the rows it has, and none are shuffled or sorted.
+        """
+        n = self._write(rows, cluster)
         if self.compact_after and len(self.batches()) > self.compact_after:
             self.compact()
         return n

@@ -30,6 +30,15 @@ def test_job_matches_sql(spark, table_dir, job, sql):
     assert_same(job(spark, table_dir), duck(table_dir), sql)
 
 
+def test_a_new_log_is_written_where_its_rows_are(spark, scratch):
+    rows = [(i, i % 7, None, 1.0, "s") for i in range(300)]
+    purchases = spark.createDataFrame(rows, PURCHASES_SCHEMA).repartition(3)
+    log = jobs.merged_log_table(spark, scratch)
+    jobs.start_log(spark, log, purchases)
+    files = log.read().groupBy(F.input_file_name()).count()
+    assert files.count() == 3 and files.agg(F.sum("count")).first()[0] == 300
+
+
 def test_odd_lines(spark):
     # Drop lines made up for the test, covering each parsing rule.
     f = "landing/feed-1/purchases_20200110.csv"
