@@ -17,6 +17,15 @@ def pairs():
         return byte_pairs.BytePairs.from_lines(lines, max_pieces=50)
 
 
+def test_merge_ranks_may_be_of_any_size():
+    ranks = {bytes([b]): b for b in range(256)} | {b"ab": 1 << 20, b"bc": 300_000, b"abc": 1 << 21}
+    pairs = byte_pairs.BytePairs(ranks)
+    # The lower rank joins first, then what is left of the pair before it.
+    assert pairs.merge(b"abab") == [1 << 20, 1 << 20]
+    assert pairs.merge(b"abcab") == [1 << 21, 1 << 20]
+    assert pairs.merge(b"bbcc") == [98, 300_000, 99]
+
+
 def test_ids_equal_the_library_and_decode_to_the_text(pairs):
     known = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=pairs.ranks,
                               special_tokens={})
