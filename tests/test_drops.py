@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -39,6 +40,21 @@ def test_a_new_log_is_written_where_its_rows_are(spark, scratch):
     assert files.count() == 3 and files.agg(F.sum("count")).first()[0] == 300
 
 
+def test_many_landing_days_do_not_put_the_original_log_into_one_task(spark, scratch):
+    rows = [(i, i % 7, None, 1.0, "s") for i in range(400)]
+    log = jobs.merged_log_table(spark, scratch)
+    jobs.start_log(spark, log, spark.createDataFrame(rows, PURCHASES_SCHEMA).repartition(4))
+    days = [(400 + i, i, None, 1.0, "s", f"{i}.csv", 1, dt.date(2020, 1, 1) + dt.timedelta(i)) for i in range(40)]
+    log.upsert(spark.createDataFrame(days, jobs.MERGED_LOG_SCHEMA))
+
+    def tasks(table):
+        return table.where("source_file is null").select(F.spark_partition_id()).distinct().count()
+
+    assert tasks(log.read()) < 4
+    assert tasks(jobs.original_rows(log)) == tasks(jobs.merged_rows(log)) == 4
+    assert sorted(row.row_index for row in jobs.merged_rows(log).collect()) == list(range(440))
+
+
 def test_odd_lines(spark):
     # Drop lines made up for the test, covering each parsing rule.
     f = "landing/feed-1/purchases_20200110.csv"

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cadence.operators import network, scoring
@@ -113,3 +114,15 @@ def test_incomplete_weights_are_rejected(spark, scratch):
     short = models.artifact_weights(spark, path).filter("NOT (tensor = 'bias' AND j = 3)")
     with pytest.raises(ValueError):
         models.collect_weights(short, 2, 2)
+
+
+def test_equal_features_are_scored_once(monkeypatch):
+    weights = network.initial_weights(6, 2, seed=4)
+    rows = [[1, 0, 0], [1, 2, 5], [1, 0, 0], [1, 2, 0], [1, 2, 5]]
+    expected = network.forward(weights, np.array(rows, dtype=float))
+    passed, forward = [], network.forward
+    monkeypatch.setattr(network, "forward", lambda weights, x: passed.append(len(x)) or forward(weights, x))
+    scored = scoring.probability_udf(weights).func(pd.Series(rows))
+    assert passed == [3]
+    np.testing.assert_allclose(np.vstack(scored["probability"]), expected, atol=1e-12)
+    assert scored["class_index"].tolist() == expected.argmax(axis=1).tolist()
