@@ -140,6 +140,17 @@ def test_urls_with_other_last_digits_stay(spark):
     assert fuzzy_lines.near_equal_lines(docs).first().dropped_lines == []
 
 
+def test_every_shingle_is_hashed_and_the_line_encoded_once(spark):
+    lines = ["", "four", "fives", "sixsix", "naïve 😀 café 日本語", "ab" * 40]
+    table = spark.createDataFrame([(line,) for line in lines], "line string")
+    hashes = table.select("line", fuzzy_lines.shingle_hashes("line").alias("hashes"))
+    for row in hashes.collect():
+        assert len(set(row.hashes)) == len(row.hashes) == len(plain_shingles(row.line))
+    assert not hashes.schema["hashes"].dataType.containsNull  # such arrays sort faster
+    plan = hashes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("encode(") == 1 and "regexp" not in plan
+
+
 def test_lines_with_one_other_letter_are_linked(spark):
     line = "the old mill by the river has been shut since the last of its boats left"
     docs = spark.createDataFrame([(1, f"{line}\n{line.replace('shut', 'shot')}", "a", "b")], SCHEMA)
